@@ -173,8 +173,9 @@ def _allocated(amount: F.Column) -> F.Column:
     return round_money(_share() * amount.cast("double"))
 
 
-def project_fact(rows: DataFrame) -> DataFrame:
-    """Name and order the 32 fact columns."""
+def project_fact(rows: DataFrame, keep_sale_id: bool = False) -> DataFrame:
+    """Name and order the 32 fact columns; ``keep_sale_id`` appends the sale's
+    untrimmed transaction id as ``sale_transaction_id``."""
     gross = F.coalesce(F.col("bt_gross"), F.lit(0).cast(MONEY_TYPE))
     net = F.coalesce(F.col("s_sales_after_discount"), F.lit(0).cast(MONEY_TYPE))
     cogs = F.coalesce(F.col("bt_cogs"), F.lit(0).cast(MONEY_TYPE))
@@ -213,6 +214,7 @@ def project_fact(rows: DataFrame) -> DataFrame:
         .alias("promotion_code_discount"),
         round_decimal_money(cogs).cast("double").alias("bucket_product_cogs"),
         _allocated(cogs).alias("allocated_product_cogs"),
+        *([F.col("s_transaction_id").alias("sale_transaction_id")] if keep_sale_id else []),
     )
 
 
