@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from voucherlens.functions.columns import USED, UNUSED, format_date
 from voucherlens.plans.mart import latest_profiles, promo_totals
 
-used = F.col("voucher_status") == F.lit(USED)
+def _used() -> F.Column:
+    return F.col("voucher_status") == F.lit(USED)
 
 
 def _sum0(c: str, dtype: str | None = None) -> F.Column:
@@ -33,7 +34,7 @@ def _money_sum0(c: str, scale: int = 2) -> F.Column:
 def monthly_voucher_kpis(fact: DataFrame) -> DataFrame:
     return fact.groupBy("redeem_month", "redeem_voucher_id").agg(
         F.count(F.lit(1)).alias("redemptions"),
-        F.count_if(used).alias("used"),
+        F.count_if(_used()).alias("used"),
         _sum0("redeem_point", "long").alias("points"),
         _money_sum0("allocated_sales_before_discount").alias("allocated_gross"),
         _money_sum0("allocated_sales_after_discount").alias("allocated_net"),
@@ -42,7 +43,7 @@ def monthly_voucher_kpis(fact: DataFrame) -> DataFrame:
 
 def store_voucher_performance(fact: DataFrame) -> DataFrame:
     dec = "decimal(20,2)"
-    out = fact.where(used).groupBy("used_store_code").agg(
+    out = fact.where(_used()).groupBy("used_store_code").agg(
         F.max("used_brand").alias("used_brand"),
         F.count(F.lit(1)).alias("vouchers_used"),
         F.count_distinct("used_transaction_id").alias("transactions"),
@@ -57,7 +58,7 @@ def store_voucher_performance(fact: DataFrame) -> DataFrame:
 
 
 def brand_month_performance(fact: DataFrame) -> DataFrame:
-    return fact.where(used).groupBy("used_brand", "used_month").agg(
+    return fact.where(_used()).groupBy("used_brand", "used_month").agg(
         F.count(F.lit(1)).alias("vouchers_used"),
         _sum0("redeem_point", "long").alias("points"),
         _money_sum0("voucher_discount", 4).alias("voucher_discount"),
@@ -69,7 +70,7 @@ def _days_to_use() -> F.Column:
 
 
 def redemption_use_latency(fact: DataFrame) -> DataFrame:
-    rows = fact.where(used & F.col("redeem_date").isNotNull()
+    rows = fact.where(_used() & F.col("redeem_date").isNotNull()
                       & F.col("voucher_use_date").isNotNull())
     rows = rows.select("redeem_voucher_id", _days_to_use().alias("days"))
     return rows.groupBy("redeem_voucher_id").agg(
@@ -91,7 +92,7 @@ def outstanding_voucher_points(fact: DataFrame) -> DataFrame:
 def member_voucher_summary(fact: DataFrame) -> DataFrame:
     return fact.groupBy("redeem_accountid").agg(
         F.count(F.lit(1)).alias("redemptions"),
-        F.count_if(used).alias("used"),
+        F.count_if(_used()).alias("used"),
         _sum0("redeem_point", "long").alias("points"),
         _money_sum0("allocated_sales_after_discount").alias("allocated_net"),
         F.max("consent_date").alias("consent_date"))
@@ -100,7 +101,7 @@ def member_voucher_summary(fact: DataFrame) -> DataFrame:
 def gifted_voucher_usage(fact: DataFrame) -> DataFrame:
     gifted = (F.col("used_customer_id").isNotNull() & F.col("redeem_accountid").isNotNull()
               & (F.col("used_customer_id") != F.col("redeem_accountid")))
-    out = fact.where(used).groupBy("redeem_voucher_id").agg(
+    out = fact.where(_used()).groupBy("redeem_voucher_id").agg(
         F.count(F.lit(1)).alias("used_rows"), F.count_if(gifted).alias("gifted_rows"))
     return out.withColumn("gifted_share", F.col("gifted_rows") / F.col("used_rows"))
 
@@ -141,7 +142,7 @@ def top_vouchers_by_allocated_sales(fact: DataFrame, top: int = 5) -> DataFrame:
 def redemption_cohort_usage(fact: DataFrame) -> DataFrame:
     rows = fact.where(F.col("redeem_month").isNotNull())
     days = _days_to_use()
-    usable = used & F.col("voucher_use_date").isNotNull()
+    usable = _used() & F.col("voucher_use_date").isNotNull()
     out = rows.groupBy("redeem_month").agg(
         F.count(F.lit(1)).alias("redemptions"),
         F.count_if(usable & (days <= 30)).alias("used_within_30d"),
