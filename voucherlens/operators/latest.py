@@ -22,6 +22,13 @@ def latest_record(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
+    values = [c for c in others if c != version]
+    if len(values) <= 1:
+        # A single value column needs no struct, which keeps the aggregate a
+        # plain hash aggregate.
+        aggs = [F.max(version).alias(version)] + [F.max_by(c, F.col(version)).alias(c)
+                                                 for c in values]
+        return df.groupBy(*keys).agg(*aggs).select(*keys, *others)
     picked = (df.groupBy(*keys)
               .agg(F.max_by(F.struct(*others), F.col(version)).alias("_latest")))
     return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in others])

@@ -19,7 +19,8 @@ reject NULLs, so they are joined to the sales before the sales meet the
 redemptions (fewer rows, and unused vouchers never shuffle on a NULL key); the
 profile lookup only references redemption columns, so it is joined to the
 redemptions first. Master lists are broadcast after a size check. Per-purchase
-totals are a map-side combined aggregate joined back (see ``group_total``).
+totals are computed at sale level from per-code redemption counts (see
+``_purchase_totals``).
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ from pyspark.sql import functions as F
 from voucherlens.functions.columns import (ISO, format_date, format_time,
                                            round_decimal_money, round_money, safe_divide,
                                            total_discount, trim_key, usage_status)
-from voucherlens.operators.allocation import group_total
 from voucherlens.operators.joins import broadcast_if_small
 from voucherlens.operators.latest import latest_record, version_rank
 from voucherlens.plans.staging import Staged, stage
@@ -140,29 +140,76 @@ def _redemption_side(st: Staged, with_lookups: bool) -> DataFrame:
             F.col("voucher_id").alias("c_voucher_id"), F.col("voucher_name").alias("c_voucher_name"),
             F.col("promotion_name_en").alias("c_promotion_name")))
         r = r.join(catalogue, F.col("r_voucher_id") == F.col("c_voucher_id"), "left")
-        profiles = latest_profiles(st.stg_customer).select(
+        versions = st.stg_customer.select("customer_id", "customer_history_id", "consent_date")
+        profiles = latest_record(versions, ["customer_id"], "customer_history_id").select(
             F.col("customer_id").alias("p_customer_id"),
             F.col("consent_date").alias("p_consent_date"))
         r = r.join(profiles, F.col("r_customer_id") == F.col("p_customer_id"), "left")
     return r
 
 
+def _purchase_totals(st: Staged, sales: DataFrame, with_lookups: bool) -> DataFrame:
+    """(t_transaction_id, transaction_total): per untrimmed sale transaction id, the
+    sum of the weights of all fact rows that sale rows with that id produce.
+
+    ``sales`` already holds one row per store and basket match of a sale. Each
+    such row appears in the fact once per (code row, redemption row, catalogue
+    row) reaching its code, so its contribution is weight x that count, which
+    comes from small per-cart and per-code counts. The total is thus known before
+    the sales meet the redemptions, and the wide fact is never shuffled by
+    transaction id. Sales with no redemption contribute nothing; sale rows with a
+    NULL id form one group.
+    """
+    red = st.stg_voucher_redemption.where(F.col("cart_id").isNotNull()).select(
+        F.col("cart_id").alias("_r_cart"), F.col("voucher_id").alias("_r_voucher"))
+    if with_lookups:
+        copies = st.stg_voucher_history.groupBy(F.col("voucher_id").alias("_h_voucher")).agg(
+            F.count(F.lit(1)).alias("_h_n"))
+        red = (red.join(copies, F.col("_r_voucher") == F.col("_h_voucher"), "left")
+               .select("_r_cart", F.coalesce(F.col("_h_n"), F.lit(1)).alias("_rows")))
+    else:
+        red = red.select("_r_cart", F.lit(1).cast("long").alias("_rows"))
+    per_cart = red.groupBy("_r_cart").agg(F.sum("_rows").alias("_cart_rows"))
+    per_code = (st.stg_voucher.where(F.col("cart_id").isNotNull())
+                .select(F.col("cart_id").alias("_k_cart"), F.col("voucher_code").alias("_k_code"))
+                .join(per_cart, F.col("_k_cart") == F.col("_r_cart"))
+                .groupBy("_k_code").agg(F.sum("_cart_rows").alias("_code_rows")))
+    s = sales.select("s_transaction_id", "s_voucher_code", "weight")
+    s = s.join(per_code, F.col("s_voucher_code") == F.col("_k_code"))
+    mult = F.col("_code_rows")
+    contrib = s.select("s_transaction_id", (F.col("weight") * mult).alias("_contrib"))
+    return contrib.groupBy(F.col("s_transaction_id").alias("t_transaction_id")).agg(
+        F.sum("_contrib").cast("decimal(38,4)").alias("transaction_total"))
+
+
 def fact_rows(st: Staged, with_lookups: bool = True) -> DataFrame:
     """The joined fact rows before projection, with ``weight`` and ``transaction_total``.
 
     ``with_lookups=False`` leaves out the catalogue, store and profile lookups
     (the minimal revenue slice).
     """
+    sales = _sale_side(st, with_lookups).withColumn(
+        "weight", total_discount("s_voucher_discount", "s_promotion_code_discount"))
+    totals = _purchase_totals(st, sales, with_lookups)
+    sales = sales.join(totals, F.col("s_transaction_id").eqNullSafe(F.col("t_transaction_id")),
+                       "left").drop("t_transaction_id")
+    # Rows with no sale share the NULL-id group with sale rows that have no id;
+    # that group's total is a scalar subquery (0 when the group has no sale).
+    null_group = F.coalesce(
+        totals.where(F.col("t_transaction_id").isNull()).select(F.sum("transaction_total"))
+        .scalar(), F.lit(0).cast("decimal(38,4)"))
     red = _redemption_side(st, with_lookups)
     codes = st.stg_voucher.select(F.col("cart_id").alias("k_cart_id"),
                                   F.col("voucher_code").alias("k_voucher_code"),
                                   F.col("voucher_use_date").alias("k_voucher_use_date"))
     rows = (red.join(codes, F.col("r_cart_id") == F.col("k_cart_id"), "left")
-            .join(_sale_side(st, with_lookups),
-                  F.col("k_voucher_code") == F.col("s_voucher_code"), "left"))
-    rows = rows.withColumn("weight", total_discount("s_voucher_discount",
-                                                    "s_promotion_code_discount"))
-    return group_total(rows, "s_transaction_id", "weight", "transaction_total")
+            .join(sales, F.col("k_voucher_code") == F.col("s_voucher_code"), "left"))
+    no_sale = F.col("s_voucher_code").isNull()
+    return (rows
+            .withColumn("weight", F.when(no_sale, F.lit(0).cast("decimal(18,4)"))
+                        .otherwise(F.col("weight")))
+            .withColumn("transaction_total", F.when(no_sale, null_group)
+                        .otherwise(F.col("transaction_total"))))
 
 
 def _share() -> F.Column:
