@@ -182,11 +182,13 @@ def _purchase_totals(st: Staged, sales: DataFrame, with_lookups: bool) -> DataFr
         F.sum("_contrib").cast("decimal(38,4)").alias("transaction_total"))
 
 
-def fact_rows(st: Staged, with_lookups: bool = True) -> DataFrame:
+def fact_rows(st: Staged, with_lookups: bool = True,
+              null_group_total: F.Column | None = None) -> DataFrame:
     """The joined fact rows before projection, with ``weight`` and ``transaction_total``.
 
     ``with_lookups=False`` leaves out the catalogue, store and profile lookups
-    (the minimal revenue slice).
+    (the minimal revenue slice). ``null_group_total`` replaces the computed total
+    of the NULL-id group (used when only part of the fact is rebuilt).
     """
     sales = _sale_side(st, with_lookups).withColumn(
         "weight", total_discount("s_voucher_discount", "s_promotion_code_discount"))
@@ -195,7 +197,7 @@ def fact_rows(st: Staged, with_lookups: bool = True) -> DataFrame:
                        "left").drop("t_transaction_id")
     # Rows with no sale share the NULL-id group with sale rows that have no id;
     # that group's total is a scalar subquery (0 when the group has no sale).
-    null_group = F.coalesce(
+    null_group = null_group_total if null_group_total is not None else F.coalesce(
         totals.where(F.col("t_transaction_id").isNull()).select(F.sum("transaction_total"))
         .scalar(), F.lit(0).cast("decimal(38,4)"))
     red = _redemption_side(st, with_lookups)
@@ -205,10 +207,11 @@ def fact_rows(st: Staged, with_lookups: bool = True) -> DataFrame:
     rows = (red.join(codes, F.col("r_cart_id") == F.col("k_cart_id"), "left")
             .join(sales, F.col("k_voucher_code") == F.col("s_voucher_code"), "left"))
     no_sale = F.col("s_voucher_code").isNull()
+    in_null_group = F.col("s_transaction_id").isNull()
     return (rows
             .withColumn("weight", F.when(no_sale, F.lit(0).cast("decimal(18,4)"))
                         .otherwise(F.col("weight")))
-            .withColumn("transaction_total", F.when(no_sale, null_group)
+            .withColumn("transaction_total", F.when(in_null_group, null_group)
                         .otherwise(F.col("transaction_total"))))
 
 
