@@ -53,7 +53,8 @@ def cart_features(raw: RawTables) -> DataFrame:
            .select("cart_id", "customer_id", "voucher_id", "point_cost",
                    safe_date("payment_date").alias("payment_date")))
     carts = red.groupBy("cart_id").agg(
-        F.min("payment_date").alias("payment_date"),
+        F.min("payment_date").alias("first_payment_date"),
+        F.max("payment_date").alias("payment_date"),
         F.max("customer_id").alias("customer_id"),
         F.max("voucher_id").alias("voucher_id"),
         F.max("point_cost").alias("point_cost"),
@@ -68,7 +69,7 @@ def cart_features(raw: RawTables) -> DataFrame:
     out = (carts.join(codes, F.col("cart_id") == F.col("_k_cart"), "left")
            .join(profile, F.col("customer_id") == F.col("_p_customer"), "left"))
     return out.select(
-        "cart_id", "customer_id", "payment_date",
+        "cart_id", "customer_id", "first_payment_date", "payment_date",
         F.coalesce(F.col("voucher_id").cast("string"), F.lit("?")).alias("voucher_key"),
         F.coalesce(F.col("point_cost"), F.lit(0)).cast("double").alias("point_cost"),
         F.col("redemption_rows").cast("double").alias("redemption_rows"),
@@ -113,8 +114,11 @@ def use_latency_cdf(raw: RawTables, train_carts: DataFrame) -> DataFrame:
 
 
 def use_propensity(raw: RawTables, cutoff: dt.date = DEFAULT_CUTOFF, seed: int = 7,
-                   max_iter: int = 40) -> DataFrame:
-    """(cart_id, p_used) for every non-null cart redeemed on or after ``cutoff``."""
+                   max_iter: int = 20) -> DataFrame:
+    """(cart_id, p_used) for every non-null cart with a redemption on or after ``cutoff``.
+
+    A cart with any redemption row on or after the cut-off is scored; carts whose
+    parsed redemption days all fall before it train the model."""
     feats = cart_features(raw).where(F.col("payment_date").isNotNull())
     cut = F.lit(cutoff.isoformat()).cast("date")
     train = (feats.where(F.col("payment_date") < cut)
