@@ -25,6 +25,7 @@ def spark():
     checkpoints = tempfile.mkdtemp(prefix="voucherlens-test-ckpt-")
     session = build_session("local[8]", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": checkpoints,
+                                   "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="voucherlens-wh-"),
                                    "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
