@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql, assert_same_rows, duck_query, spark_rows
-from voucherlens.jobs import (audits, checks, delivery, functions, mart, reports, staging,
-                              streams)
+from voucherlens.jobs import (audits, checks, delivery, functions, graph, mart, reports,
+                              staging, streams)
 from voucherlens.plans.reference_sql import reference_sql
 
 JOBS = {
@@ -49,6 +49,10 @@ JOBS = {
     "format_time": functions.format_time,
     "trim_key": functions.trim_key,
     "zero_fill": functions.zero_fill,
+    "blank_nulls": functions.blank_nulls,
+    "stringify_cells": functions.stringify_cells,
+    "report_export": delivery.report_export,
+    "gifting_network_components": graph.gifting_network_components,
     "check_not_null": checks.check_not_null,
     "check_unique": checks.check_unique,
     "check_relationship": checks.check_relationship,

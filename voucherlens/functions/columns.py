@@ -74,11 +74,12 @@ def safe_divide(x: ColumnOrName, y: ColumnOrName) -> Column:
 def round_money(c: ColumnOrName) -> Column:
     """Round to cents with halves away from zero.
 
-    Decimals round exactly (HALF_UP). Doubles use sign(x) * floor(|x| * 100 + 0.5) / 100,
-    which gives the same answer on every engine that uses IEEE doubles.
+    Uses sign(x) * floor(|x| * 100 + 0.5) / 100 on doubles, which gives the same
+    answer on every engine that uses IEEE doubles; adding 0.0 turns a negative
+    zero (a tiny negative amount) into 0.0.
     """
     c = _col(c)
-    return F.signum(c) * F.floor(F.abs(c) * 100 + F.lit(0.5)) / 100
+    return F.signum(c) * F.floor(F.abs(c) * 100 + F.lit(0.5)) / 100 + F.lit(0.0)
 
 
 def round_decimal_money(c: ColumnOrName) -> Column:

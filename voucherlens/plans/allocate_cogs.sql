@@ -68,14 +68,14 @@ fact AS (SELECT
     store_name AS used_store_name,
     buyer AS used_customer_id,
     CAST(COALESCE(gross, 0) AS DOUBLE) AS sales_before_discount,
-    sign((share * CAST(COALESCE(gross, 0) AS DOUBLE))) * floor(abs((share * CAST(COALESCE(gross, 0) AS DOUBLE))) * 100 + 0.5) / 100 AS allocated_sales_before_discount,
+    (sign((share * CAST(COALESCE(gross, 0) AS DOUBLE))) * floor(abs((share * CAST(COALESCE(gross, 0) AS DOUBLE))) * 100 + 0.5) / 100 + 0.0) AS allocated_sales_before_discount,
     CAST(COALESCE(sales_after_discount, 0) AS DOUBLE) AS sales_after_discount,
-    sign((share * CAST(COALESCE(sales_after_discount, 0) AS DOUBLE))) * floor(abs((share * CAST(COALESCE(sales_after_discount, 0) AS DOUBLE))) * 100 + 0.5) / 100 AS allocated_sales_after_discount,
+    (sign((share * CAST(COALESCE(sales_after_discount, 0) AS DOUBLE))) * floor(abs((share * CAST(COALESCE(sales_after_discount, 0) AS DOUBLE))) * 100 + 0.5) / 100 + 0.0) AS allocated_sales_after_discount,
     COALESCE(qty, 0) AS qty,
     CAST(weight AS DOUBLE) AS total_discount,
     CAST(COALESCE(voucher_discount, 0) AS DOUBLE) AS voucher_discount,
     CAST(COALESCE(promo, 0) AS DOUBLE) AS promotion_code_discount,
     CAST(round(COALESCE(cogs, 0), 2) AS DOUBLE) AS bucket_product_cogs,
-    sign((share * CAST(COALESCE(cogs, 0) AS DOUBLE))) * floor(abs((share * CAST(COALESCE(cogs, 0) AS DOUBLE))) * 100 + 0.5) / 100 AS allocated_product_cogs,
+    (sign((share * CAST(COALESCE(cogs, 0) AS DOUBLE))) * floor(abs((share * CAST(COALESCE(cogs, 0) AS DOUBLE))) * 100 + 0.5) / 100 + 0.0) AS allocated_product_cogs,
     sale_tid FROM shared)
 SELECT redeem_order_id, sale_tid AS transaction_id, allocated_product_cogs FROM fact
