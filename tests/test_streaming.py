@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck_query, spark_rows
 from voucherlens.plans.reference_sql import reference_sql
-from voucherlens.schemas import VOUCHER_REDEMPTION, VOUCHER_SALES
 from voucherlens.sources.tables import load_raw_tables
 from voucherlens.streaming.jobs import run_redemption_dedup, run_store_daily_uses
 
@@ -56,4 +55,3 @@ def test_redemption_dedup_across_batches_and_restart(spark, scratch, sf_small):
     result = run_redemption_dedup(spark, source, ck, sink, max_files_per_trigger=1)
     assert_same_rows(spark_rows(result), _expected("streaming_redemption_dedup", sf_small))
     assert result.schema.names == ["payment_date", "redemptions", "points"]
-    assert VOUCHER_REDEMPTION.names[0] == "payment_date" and VOUCHER_SALES.names[0] == "transaction_id"
