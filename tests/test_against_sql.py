@@ -67,6 +67,9 @@ JOBS = {
     "basket_id_spelling_conflicts": audits.basket_id_spelling_conflicts,
     "profile_version_counts": audits.profile_version_counts,
     "multi_voucher_purchases": audits.multi_voucher_purchases,
+    "late_redemption_audit": audits.late_redemption_audit,
+    "store_daily_voucher_sales": reports.store_daily_voucher_sales,
+    "voucher_points_return": reports.voucher_points_return,
     "monthly_voucher_kpis": reports.monthly_voucher_kpis,
     "store_voucher_performance": reports.store_voucher_performance,
     "brand_month_performance": reports.brand_month_performance,

@@ -46,3 +46,7 @@ def profile_version_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_voucher_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return audits.multi_voucher_purchases(raw(spark, folder))
+
+
+def late_redemption_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_redemption_audit(raw(spark, folder))

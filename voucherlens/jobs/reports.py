@@ -73,3 +73,11 @@ def approx_distinct_redeemers(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_receipt_net_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_receipt_net_quantiles(staged(spark, folder).stg_voucher_sales)
+
+
+def store_daily_voucher_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.store_daily_voucher_sales(_fact(spark, folder))
+
+
+def voucher_points_return(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.voucher_points_return(_fact(spark, folder))

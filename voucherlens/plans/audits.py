@@ -121,3 +121,17 @@ def multi_voucher_purchases(raw: RawTables) -> DataFrame:
              .select(trim_key("transaction_id").alias("_tid"), "voucher_code").distinct())
     per_purchase = pairs.groupBy("_tid").agg(F.count("voucher_code").alias("vouchers"))
     return per_purchase.groupBy("vouchers").agg(F.count(F.lit(1)).alias("purchases"))
+
+
+def late_redemption_audit(raw: RawTables) -> DataFrame:
+    """Per day of record (date_create, parsed; NULL its own group): redemption
+    rows, rows recorded after their payment day, and the longest such delay in
+    days. Late rows are what a daily refresh must pick up for past days."""
+    rows = raw.voucher_redemption.select(safe_date("payment_date").alias("paid"),
+                                         safe_date("date_create").alias("recorded"))
+    lag = F.datediff("recorded", "paid")
+    late = F.col("recorded") > F.col("paid")
+    return rows.groupBy(F.col("recorded").alias("date_create")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.max(F.when(late, lag)).cast("int").alias("max_lag_days"))

@@ -222,3 +222,35 @@ def approx_receipt_net_quantiles(stg_voucher_sales: DataFrame,
         F.percentile_approx("net", [0.5, 0.9], accuracy).alias("_q"))
     return out.select("store_code", "receipts", F.col("_q")[0].alias("p50"),
                       F.col("_q")[1].alias("p90"))
+
+
+def store_daily_voucher_sales(fact: DataFrame) -> DataFrame:
+    """Per store and day of use: vouchers used, purchases and allocated amounts."""
+    dec = "decimal(20,2)"
+    out = fact.where(_used()).groupBy("used_store_code", "used_date").agg(
+        F.count(F.lit(1)).alias("vouchers_used"),
+        F.count_distinct("used_transaction_id").alias("transactions"),
+        F.sum(F.col("allocated_sales_before_discount").cast(dec)).alias("_g"),
+        F.sum(F.col("allocated_sales_after_discount").cast(dec)).alias("_n"),
+        F.sum(F.col("allocated_product_cogs").cast(dec)).alias("_c"))
+    return out.select("used_store_code", "used_date", "vouchers_used", "transactions",
+                      *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(n)
+                        for c, n in (("_g", "allocated_gross"), ("_n", "allocated_net"),
+                                     ("_c", "allocated_cogs"))])
+
+
+def voucher_points_return(fact: DataFrame) -> DataFrame:
+    """Per voucher product: points spent, discount given and allocated net sales,
+    with the allocated net sales returned per point (NULL when no points)."""
+    dec = "decimal(20,2)"
+    out = fact.groupBy("redeem_voucher_id").agg(
+        F.count(F.lit(1)).alias("redemptions"),
+        F.count_if(_used()).alias("used"),
+        _sum0("redeem_point", "long").alias("points"),
+        F.coalesce(F.sum(F.col("voucher_discount").cast("decimal(20,4)")), F.lit(0)).alias("_d"),
+        F.coalesce(F.sum(F.col("allocated_sales_after_discount").cast(dec)), F.lit(0)).alias("_n"))
+    return out.select("redeem_voucher_id", "redemptions", "used", "points",
+                      F.col("_d").cast("double").alias("voucher_discount"),
+                      F.col("_n").cast("double").alias("allocated_net"),
+                      F.try_divide(F.col("_n").cast("double"), F.col("points").cast("double"))
+                      .alias("net_per_point"))
