@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from voucherlens.functions.columns import ISO, MONTH_DAY_YEAR, safe_date
 from voucherlens.plans.mart import latest_profiles
 from voucherlens.plans.staging import stg_customer
+from voucherlens.session import ensure_checkpoint_dir
 from voucherlens.sources.tables import RawTables
 
 DEFAULT_CUTOFF = dt.date(2025, 10, 1)
@@ -114,16 +115,21 @@ def use_latency_cdf(raw: RawTables, train_carts: DataFrame) -> DataFrame:
 
 
 def use_propensity(raw: RawTables, cutoff: dt.date = DEFAULT_CUTOFF, seed: int = 7,
-                   max_iter: int = 20) -> DataFrame:
+                   max_iter: int = 10) -> DataFrame:
     """(cart_id, p_used) for every non-null cart with a redemption on or after ``cutoff``.
 
     A cart with any redemption row on or after the cut-off is scored; carts whose
     parsed redemption days all fall before it train the model."""
-    feats = cart_features(raw).where(F.col("payment_date").isNotNull())
+    spark = raw.voucher_redemption.sparkSession
+    ensure_checkpoint_dir(spark)
+    # The model reads its inputs many times (indexing, every boosting round,
+    # scoring); checkpointing the per-cart features computes the joins once.
+    feats = cart_features(raw).where(F.col("payment_date").isNotNull()).checkpoint(eager=True)
     cut = F.lit(cutoff.isoformat()).cast("date")
     train = (feats.where(F.col("payment_date") < cut)
              .join(cart_labels(raw), "cart_id", "left")
-             .withColumn("label", F.coalesce(F.col("label"), F.lit(0)).cast("double")))
+             .withColumn("label", F.coalesce(F.col("label"), F.lit(0)).cast("double"))
+             .checkpoint(eager=True))
     score = feats.where(F.col("payment_date") >= cut)
     prior = train.agg(F.avg("label")).first()[0] or 0.0
     voucher_rate = _smoothed_rate(train, "voucher_key", prior, "voucher_rate")
@@ -151,7 +157,7 @@ def use_propensity(raw: RawTables, cutoff: dt.date = DEFAULT_CUTOFF, seed: int =
         vector_to_array("probability")[1].cast("double").alias("p_eventual"))
     extract_end = raw.voucher_redemption.agg(F.max(F.greatest(
         safe_date("payment_date"), safe_date("date_create")))).first()[0]
-    cdf = use_latency_cdf(raw, train)
+    cdf = use_latency_cdf(raw, train).checkpoint(eager=True)
     lo, hi = cdf.agg(F.min("days"), F.max("days")).first()
     days_left = F.datediff(F.lit(extract_end), F.col("payment_date"))
     if lo is not None:
