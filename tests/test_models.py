@@ -1,4 +1,4 @@
-"""The use-propensity model, judged on carts it never saw."""
+"""The use-propensity model, measured on carts it never saw."""
 
 from __future__ import annotations
 
