@@ -6,7 +6,8 @@ neighbours, then the label of that label. Labels only decrease and always name
 a node of the same component, so at the fixed point every node carries the
 smallest id of its component. Every step is a join or a map-side combined
 ``min`` aggregate, so a node with millions of neighbours is reduced before the
-shuffle; labels are checkpointed each round to cut the lineage.
+shuffle; the joins on a node with very many partners, and on a label shared by
+a large group, are salted; labels are checkpointed each round to cut the lineage.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voucherlens.operators.skew import hot_keys, salted_join
 from voucherlens.session import ensure_checkpoint_dir
 
 
@@ -29,16 +31,21 @@ def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src"
     """(node, component): component is the smallest node id reachable from node."""
     ensure_checkpoint_dir(spark)
     adj = _both_directions(edges, src, dst).checkpoint(eager=True)
+    # Members with very many partners: their edges are salted in every round.
+    hubs = hot_keys(adj, "b")
     labels = adj.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint(eager=True)
     for _ in range(max_rounds):
-        neighbour = (adj.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")),
-                          "b")
+        neighbour = (salted_join(adj, labels.select(F.col("node").alias("_lb"),
+                                                    F.col("label").alias("nl")),
+                                 "b", "_lb", salt_from=["a"], how="inner", hot=hubs)
                      .select(F.col("a").alias("node"), F.col("nl").alias("label")))
         smallest = (neighbour.unionByName(labels).groupBy("node")
-                    .agg(F.min("label").alias("label")))
+                    .agg(F.min("label").alias("label"))).checkpoint(eager=True)
+        # Late in the run most of a large group shares one label, so the jump
+        # is salted on the labels that are hot now.
         hop = smallest.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
-        jumped = (smallest.join(hop, F.col("label") == F.col("_via"), "left")
+        jumped = (salted_join(smallest, hop, "label", "_via", salt_from=["node"])
                   .select("node", F.least(F.col("label"), F.coalesce(F.col("_via_label"),
                                                                      F.col("label")))
                           .alias("label")))

@@ -35,6 +35,7 @@ from voucherlens.functions.columns import (ISO, format_date, format_time,
                                            total_discount, trim_key, usage_status)
 from voucherlens.operators.joins import broadcast_if_small
 from voucherlens.operators.latest import latest_record, version_rank
+from voucherlens.operators.skew import salted_left_join
 from voucherlens.plans.staging import Staged, stage
 from voucherlens.sources.tables import RawTables
 
@@ -144,7 +145,11 @@ def _redemption_side(st: Staged, with_lookups: bool) -> DataFrame:
         profiles = latest_record(versions, ["customer_id"], "customer_history_id").select(
             F.col("customer_id").alias("p_customer_id"),
             F.col("consent_date").alias("p_consent_date"))
-        r = r.join(profiles, F.col("r_customer_id") == F.col("p_customer_id"), "left")
+        # One member can hold a large share of redemptions, and the profile
+        # side is already partitioned by member, so adaptive execution cannot
+        # split that join; hot members are salted instead.
+        r = salted_left_join(r, profiles, "r_customer_id", "p_customer_id",
+                             salt_from=["r_cart_id", "r_payment_date", "r_voucher_id"])
     return r
 
 
@@ -331,7 +336,7 @@ def join_branch(st: Staged) -> DataFrame:
 def join_latest_customer(st: Staged) -> DataFrame:
     r = st.stg_voucher_redemption.select("cart_id", "customer_id")
     p = latest_profiles(st.stg_customer).withColumnRenamed("customer_id", "_p_customer")
-    return (r.join(p, F.col("customer_id") == F.col("_p_customer"), "left")
+    return (salted_left_join(r, p, "customer_id", "_p_customer", salt_from=["cart_id"])
             .select("cart_id", "customer_id", "customer_history_id", "account_status",
                     "consent", "consent_date"))
 
