@@ -84,3 +84,16 @@ def test_salted_join_equals_plain_join(spark):
     got = salted_left_join(left, right, "k", "rk", salt_from=["id"], buckets=8)
     expected = left.join(right, left.k == right.rk, "left")
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_salted_join_types_equal_plain_joins(spark):
+    from voucherlens.operators.skew import hot_keys, salted_join
+    left = spark.createDataFrame([(i, 5 if i % 3 else i, f"x{i}") for i in range(300)]
+                                 + [(900, None, "nokey")], "id long, k long, v string")
+    right = spark.createDataFrame([(5, "five"), (5, "cinq"), (3, "three"), (None, "null")],
+                                  "rk long, name string")
+    assert hot_keys(left, "k") == [5]
+    for how in ("inner", "left_semi", "left_anti"):
+        got = salted_join(left, right, "k", "rk", salt_from=["id"], how=how, buckets=4)
+        expected = left.join(right, left.k == right.rk, how)
+        assert sorted(got.collect()) == sorted(expected.collect()), how
