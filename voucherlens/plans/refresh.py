@@ -10,6 +10,7 @@ from voucherlens.plans.mart import build_fact
 from voucherlens.plans.staging import stage
 from voucherlens.session import scratch_path
 from voucherlens.sources.report import write_report
+from voucherlens.sources.versions import remove_own_folder
 from voucherlens.sources.tables import RawTables
 
 
@@ -20,13 +21,17 @@ def validated_refresh(spark: SparkSession, raw: RawTables, report_root: str) ->
     The fact is written once to a new folder under the shared checkpoint folder;
     the checks and the export both read that written copy, so the published rows
     are exactly the checked rows, and a lost executor only recomputes its own
-    tasks. The check report (four rows) is returned.
+    tasks. The check report (four rows) is returned; the written copy of the
+    fact, made by this call, is removed before returning.
     """
     st = stage(raw)
     fact_path = scratch_path(spark, "refresh-fact")
     build_fact(st).write.mode("errorifexists").parquet(fact_path)
     fact = spark.read.parquet(fact_path)
-    report = [tuple(r) for r in run_checks(spark, fact, st.stg_voucher_sales).collect()]
-    if all(passed for _, _, _, passed in report):
-        write_report(spark, fact, report_root)
+    try:
+        report = [tuple(r) for r in run_checks(spark, fact, st.stg_voucher_sales).collect()]
+        if all(passed for _, _, _, passed in report):
+            write_report(spark, fact, report_root)
+    finally:
+        remove_own_folder(spark, fact_path)
     return spark.createDataFrame(report, SUMMARY_SCHEMA)

@@ -35,3 +35,10 @@ def committed_versions(spark: SparkSession, root: str, prefix: str) -> list[str]
 def latest_version_path(spark: SparkSession, root: str, prefix: str) -> str | None:
     versions = committed_versions(spark, root, prefix)
     return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
