@@ -19,8 +19,14 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose trimmed sale id is not an exact staged sale id.
+
+    The fact is checkpointed first: the check reads it twice (to find hot ids,
+    then for the anti-join)."""
     st = staged(spark, folder)
-    return checks.relationship_failures(build_fact(st), st.stg_voucher_sales)
+    ensure_checkpoint_dir(spark)
+    fact = build_fact(st).checkpoint(eager=True)
+    return checks.relationship_failures(fact, st.stg_voucher_sales)
 
 
 def check_suite(spark: SparkSession, folder: str) -> DataFrame:
