@@ -179,10 +179,10 @@ def _purchase_totals(st: Staged, sales: DataFrame, with_lookups: bool) -> DataFr
                 .select(F.col("cart_id").alias("_k_cart"), F.col("voucher_code").alias("_k_code"))
                 .join(per_cart, F.col("_k_cart") == F.col("_r_cart"))
                 .groupBy("_k_code").agg(F.sum("_cart_rows").alias("_code_rows")))
-    s = sales.select("s_transaction_id", "s_voucher_code", "weight")
-    s = s.join(per_code, F.col("s_voucher_code") == F.col("_k_code"))
-    mult = F.col("_code_rows")
-    contrib = s.select("s_transaction_id", (F.col("weight") * mult).alias("_contrib"))
+    matched = (sales.select("s_transaction_id", "s_voucher_code", "weight")
+               .join(per_code, F.col("s_voucher_code") == F.col("_k_code")))
+    contrib = matched.select("s_transaction_id",
+                             (F.col("weight") * F.col("_code_rows")).alias("_contrib"))
     return contrib.groupBy(F.col("s_transaction_id").alias("t_transaction_id")).agg(
         F.sum("_contrib").cast("decimal(38,4)").alias("transaction_total"))
 
