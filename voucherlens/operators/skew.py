@@ -16,13 +16,16 @@ SALT_BUCKETS = 32
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """Non-NULL values of ``key`` holding at least ``share`` of ``df``'s rows.
 
-    Counted with a map-side combined aggregate; at most ``1 / share`` values
-    reach the driver."""
+    Counted with a map-side combined aggregate. One job returns the row total
+    and the largest count; only when some value is hot does a second job fetch
+    the hot values, at most ``1 / share`` of them."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
+    total, largest = counts.agg(F.sum("_n"), F.max("_n")).first()
+    if not total:
         return []
     threshold = max(1, int(total * share))
+    if largest < threshold:
+        return []
     limit = int(1 / share) + 1
     rows = counts.where(F.col("_n") >= threshold).orderBy(F.col("_n").desc()).limit(limit).collect()
     return [r[0] for r in rows]
