@@ -72,3 +72,22 @@ def test_connected_components_match_union_find(spark):
     got = {r.node: r.component for r in connected_components(spark, df, "a", "b").collect()}
     clean = [(a, b) for a, b in edges if a is not None and b is not None and a != b]
     assert got == _union_find(clean)
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from voucherlens.operators.joins import broadcast_if_small
+    small = spark.range(10)
+    big = spark.range(1000)
+    plan_small = small.join(broadcast_if_small(spark.range(5), max_rows=5), "id")
+    plan_big = small.join(broadcast_if_small(big, max_rows=5), "id")
+    import io
+    from contextlib import redirect_stdout
+
+    def analyzed(df):
+        buf = io.StringIO()
+        with redirect_stdout(buf):
+            df.explain(extended=True)
+        return buf.getvalue().split("== Optimized Logical Plan ==")[0]
+
+    assert "strategy=broadcast" in analyzed(plan_small)
+    assert "strategy=broadcast" not in analyzed(plan_big)

@@ -13,8 +13,10 @@ DIMENSION_MAX_ROWS = 200_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it.
 
-    A side over ``max_rows`` is returned unmarked, so Spark falls back to a
-    shuffle join (or to AQE's own runtime broadcast when its measured size is small).
+    The count stops after ``max_rows + 1`` rows, so checking a large table does
+    not scan it in full. A side over ``max_rows`` is returned unmarked, so Spark
+    falls back to a shuffle join (or to AQE's own runtime broadcast when its
+    measured size is small).
     """
-    n = df.count()
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
