@@ -97,3 +97,17 @@ def test_salted_join_types_equal_plain_joins(spark):
         got = salted_join(left, right, "k", "rk", salt_from=["id"], how=how, buckets=4)
         expected = left.join(right, left.k == right.rk, how)
         assert sorted(got.collect()) == sorted(expected.collect()), how
+
+
+def test_salted_join_on_two_columns(spark):
+    from voucherlens.operators.skew import hot_keys, salted_join
+    left = spark.createDataFrame([(i, "S1" if i % 2 else "S2", 7 if i % 2 else i, i) for i in range(200)]
+                                 + [(999, None, 7, 0)], "id long, store string, ref long, x long")
+    right = spark.createDataFrame([("S1", 7, 1.5), ("S1", 7, 2.5), ("S2", 4, 9.0), (None, 7, 0.0)],
+                                  "rs string, rr long, amount double")
+    assert hot_keys(left, ["store", "ref"]) == [("S1", 7)]
+    for how in ("left", "left_anti"):
+        got = salted_join(left, right, ["store", "ref"], ["rs", "rr"], salt_from=["id"],
+                          how=how, buckets=4)
+        expected = left.join(right, (left.store == right.rs) & (left.ref == right.rr), how)
+        assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str), how

@@ -13,13 +13,22 @@ HOT_SHARE = 0.01
 SALT_BUCKETS = 32
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Non-NULL values of ``key`` holding at least ``share`` of ``df``'s rows.
+def _columns(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def hot_keys(df: DataFrame, key: str | Sequence[str], share: float = HOT_SHARE) -> list:
+    """Values of ``key`` (a column or several; no part NULL) holding at least
+    ``share`` of ``df``'s rows; tuples when ``key`` names several columns.
 
     Counted with a map-side combined aggregate. One job returns the row total
     and the largest count; only when some value is hot does a second job fetch
     the hot values, at most ``1 / share`` of them."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    cols = _columns(key)
+    present = None
+    for c in cols:
+        present = F.col(c).isNotNull() if present is None else present & F.col(c).isNotNull()
+    counts = df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     total, largest = counts.agg(F.sum("_n"), F.max("_n")).first()
     if not total:
         return []
@@ -28,14 +37,29 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
         return []
     limit = int(1 / share) + 1
     rows = counts.where(F.col("_n") >= threshold).orderBy(F.col("_n").desc()).limit(limit).collect()
-    return [r[0] for r in rows]
+    return [r[0] if len(cols) == 1 else tuple(r[:len(cols)]) for r in rows]
+
+
+def _is_hot(cols: list[str], hot: list) -> F.Column:
+    if len(cols) == 1:
+        return F.col(cols[0]).isin(hot)
+    cond = None
+    for values in hot:
+        match = None
+        for c, v in zip(cols, values):
+            part = F.col(c) == F.lit(v)
+            match = part if match is None else match & part
+        cond = match if cond is None else cond | match
+    return cond
 
 
-def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                salt_from: Sequence[str], how: str = "left", hot: list | None = None,
-                buckets: int = SALT_BUCKETS, share: float = HOT_SHARE) -> DataFrame:
-    """``left`` joined to ``right`` on ``left_key == right_key`` (``how`` is one of
-    left, inner, left_semi, left_anti), balanced for hot keys.
+def salted_join(left: DataFrame, right: DataFrame, left_key: str | Sequence[str],
+                right_key: str | Sequence[str], salt_from: Sequence[str], how: str = "left",
+                hot: list | None = None, buckets: int = SALT_BUCKETS,
+                share: float = HOT_SHARE) -> DataFrame:
+    """``left`` joined to ``right`` on equal keys (one column or several, paired in
+    order; ``how`` is one of left, inner, left_semi, left_anti), balanced for hot
+    keys.
 
     Rows of hot keys on the left are spread over ``buckets`` salt values taken
     from a hash of ``salt_from`` (deterministic, so a retried task computes the
@@ -47,23 +71,28 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    hot = hot_keys(left, left_key, share) if hot is None else hot
+    lcols, rcols = _columns(left_key), _columns(right_key)
+    on = None
+    for lc, rc in zip(lcols, rcols):
+        part = F.col(lc) == F.col(rc)
+        on = part if on is None else on & part
+    hot = hot_keys(left, lcols, share) if hot is None else hot
     if not hot:
-        return left.join(right, F.col(left_key) == F.col(right_key), how)
-    is_hot_left = F.col(left_key).isin(hot)
+        return left.join(right, on, how)
+    is_hot_left = _is_hot(lcols, hot)
     salted = left.withColumn(
         "_salt", F.when(is_hot_left, F.pmod(F.xxhash64(*salt_from), F.lit(buckets)))
         .otherwise(F.lit(0).cast("long")))
-    copies = F.when(F.col(right_key).isin(hot),
+    copies = F.when(_is_hot(rcols, hot),
                     F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
                     ).otherwise(F.array(F.lit(0).cast("long")))
     spread = right.withColumn("_rsalt", F.explode(copies))
-    joined = salted.join(spread, (F.col(left_key) == F.col(right_key))
-                         & (F.col("_salt") == F.col("_rsalt")), how)
+    joined = salted.join(spread, on & (F.col("_salt") == F.col("_rsalt")), how)
     return joined.drop("_salt", "_rsalt")
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+def salted_left_join(left: DataFrame, right: DataFrame, left_key: str | Sequence[str],
+                     right_key: str | Sequence[str],
                      salt_from: Sequence[str], buckets: int = SALT_BUCKETS,
                      share: float = HOT_SHARE) -> DataFrame:
     """``salted_join`` with ``how="left"``."""

@@ -77,9 +77,10 @@ def sales_with_promo(stg_voucher_sales: DataFrame, promo: DataFrame) -> DataFram
     """Each sale row with its receipt's promo total, 0 when the receipt has none."""
     p = promo.select(F.col("store_code").alias("_p_store"), F.col("ref_no").alias("_p_ref"),
                      "total_promo_discount")
-    joined = stg_voucher_sales.join(
-        p, (F.col("store_code") == F.col("_p_store")) & (F.col("ref_no") == F.col("_p_ref")),
-        "left")
+    # The promo totals are already partitioned by receipt, so a receipt holding a
+    # large share of sale rows is salted rather than left to one task.
+    joined = salted_left_join(stg_voucher_sales, p, ["store_code", "ref_no"],
+                              ["_p_store", "_p_ref"], salt_from=stg_voucher_sales.columns)
     return joined.select(*stg_voucher_sales.columns,
                          F.coalesce(F.col("total_promo_discount"), F.lit(0))
                          .cast(MONEY_TYPE).alias("promotion_code_discount"))
