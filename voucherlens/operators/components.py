@@ -1,13 +1,12 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts with its own id
-as label; each round a node takes the smallest label among itself and its
-neighbours, then the label of that label. Labels only decrease and always name
-a node of the same component, so at the fixed point every node carries the
-smallest id of its component. Every step is a join or a map-side combined
-``min`` aggregate, so a node with millions of neighbours is reduced before the
-shuffle; the joins on a node with very many partners, and on a label shared by
-a large group, are salted; labels are checkpointed each round to cut the lineage.
+Alternating star contraction. Each round first links every node's larger
+neighbours to the smallest node it knows, then links its smaller ones to it, until
+every component is a star around its smallest node. The number of edges never
+grows and the rounds grow with the logarithm of a component's length, so long
+chains need few. A node's smallest neighbour is a map-side combined ``min``; it
+is stored first, so that the join back to the edges shuffles both sides and
+adaptive execution can split a node with very many neighbours.
 """
 
 from __future__ import annotations
@@ -15,44 +14,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voucherlens.operators.skew import hot_keys, salted_join
-from voucherlens.session import ensure_checkpoint_dir
+from voucherlens.session import stored
 
 
-def _both_directions(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    return (e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-            .distinct())
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    """(u, v, m) for each edge (u, v): m is the smallest of u and its partners."""
+    smallest = (edges.groupBy(F.col("u").alias("_u")).agg(F.min("v").alias("_v"))
+                .select("_u", F.least("_u", "_v").alias("m")))
+    return edges.join(stored(smallest, "smallest-partner"), F.col("u") == F.col("_u")).select("u", "v", "m")
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, src: str = "src",
-                         dst: str = "dst", max_rounds: int = 64) -> DataFrame:
-    """(node, component): component is the smallest node id reachable from node."""
-    ensure_checkpoint_dir(spark)
-    adj = _both_directions(edges, src, dst).checkpoint(eager=True)
-    # Members with very many partners: their edges are salted in every round.
-    hubs = hot_keys(adj, "b")
-    labels = adj.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        neighbour = (salted_join(adj, labels.select(F.col("node").alias("_lb"),
-                                                    F.col("label").alias("nl")),
-                                 "b", "_lb", salt_from=["a"], how="inner", hot=hubs)
-                     .select(F.col("a").alias("node"), F.col("nl").alias("label")))
-        smallest = (neighbour.unionByName(labels).groupBy("node")
-                    .agg(F.min("label").alias("label"))).checkpoint(eager=True)
-        # Late in the run most of a large group shares one label, so the jump
-        # is salted on the labels that are hot now.
-        hop = smallest.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
-        jumped = (salted_join(smallest, hop, "label", "_via", salt_from=["node"])
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("_via_label"),
-                                                                     F.col("label")))
-                          .alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.select("node", F.col("label").alias("_old")), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+                         dst: str = "dst") -> DataFrame:
+    """(node, component): component is the smallest node id reachable from node.
+
+    Nodes are those on an edge between two different, non-NULL ids."""
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
+    stars = stored(pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                   .distinct(), "component-edges")
+    before = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        up = stored(_with_smallest(both).where(F.col("v") > F.col("u"))
+                    .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(),
+                    "component-edges")
+        down = _with_smallest(up)
+        stars = stored(down.select("u", F.col("m").alias("v"))
+                       .unionByName(down.select(F.col("v").alias("u"), F.col("m").alias("v")))
+                       .where(F.col("u") != F.col("v")).distinct(), "component-edges")
+        now = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before:
+            break
+        before = now
+    centres = stars.select("v").distinct()
+    return (stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .unionByName(centres.select(F.col("v").alias("node"), F.col("v").alias("component"))))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherlens.operators.components import connected_components
+from voucherlens.session import stored
 from voucherlens.sources.tables import RawTables
 
 
@@ -30,8 +31,10 @@ def gifting_network_components(spark: SparkSession, raw: RawTables) -> DataFrame
     """One row per member on any gifting edge: the smallest member id of its
     connected group, and the group's size."""
     comps = connected_components(spark, gifting_edges(raw), "redeemer", "buyer")
-    sizes = comps.groupBy(F.col("component").alias("_c")).agg(
-        F.count(F.lit(1)).alias("component_size"))
+    # Stored, so that the join shuffles both sides and adaptive execution can split
+    # the largest group, which often holds most members.
+    sizes = stored(comps.groupBy(F.col("component").alias("_c")).agg(
+        F.count(F.lit(1)).alias("component_size")), "component-sizes")
     return (comps.join(sizes, F.col("component") == F.col("_c"))
             .select(F.col("node").alias("customer_id"), F.col("component").alias("component_id"),
                     "component_size"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so dates render the same everywhere, AQE so
 # joins and shuffles are re-planned on measured sizes (skewed join partitions are
@@ -75,5 +75,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
-__all__ = ["build_session", "checkpoint_root", "ensure_checkpoint_dir", "scratch_path",
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared scratch folder and read back.
+
+    Cuts the lineage in a way that survives lost executors, and leaves neither old
+    plans nor their constraints for the optimizer to go through. Spark then knows
+    the real size, by which it chooses between a broadcast and a shuffled join."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+__all__ = ["build_session", "checkpoint_root", "ensure_checkpoint_dir", "scratch_path", "stored",
            "DEFAULT_CONF"]
