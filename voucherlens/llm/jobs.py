@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voucherlens.llm.common import read_table
+from voucherlens.llm.decontamination import find_leaks
+from voucherlens.llm.licenses import find_licenses
 from voucherlens.llm.mixing import mix_sources
+from voucherlens.llm.neighbours import nearest_neighbours
+from voucherlens.llm.quality import score_quality
 from voucherlens.llm.secret_scan import secret_report
+from voucherlens.llm.simhash import near_duplicates
+from voucherlens.llm.toxicity import score_toxicity
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,3 +24,42 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents mixed so that every source has the same weight."""
     return mix_sources(read_table(spark, folder, "documents"), copy_col="copy")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and near-duplicate group."""
+    return near_duplicates(read_table(spark, folder, "documents"), shingle=4, most_bits=4)
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score. A fifth of the labels is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    return (score_toxicity(read_table(spark, folder, "documents"), labels)
+            .select("doc_id", held_out.alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, searched among all."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence phrases and notices."""
+    return find_licenses(read_table(spark, folder, "documents"))
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score. A quarter of the labels is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    return (score_quality(read_table(spark, folder, "documents"), labels)
+            .select("doc_id", held_out.alias("held_out"), "score",
+                    (F.col("score") >= 0.7).cast("int").alias("predicted")))
