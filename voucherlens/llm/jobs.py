@@ -11,6 +11,7 @@ from voucherlens.llm.licenses import find_licenses
 from voucherlens.llm.mixing import mix_sources
 from voucherlens.llm.neighbours import nearest_neighbours
 from voucherlens.llm.quality import score_quality
+from voucherlens.llm.repeats import remove_repeats
 from voucherlens.llm.secret_scan import secret_report
 from voucherlens.llm.simhash import near_duplicates
 from voucherlens.llm.toxicity import score_toxicity
@@ -63,3 +64,9 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
     return (score_quality(read_table(spark, folder, "documents"), labels)
             .select("doc_id", held_out.alias("held_out"), "score",
                     (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that stand earlier."""
+    return (remove_repeats(read_table(spark, folder, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

@@ -97,23 +97,27 @@ class BlockMaxIndex:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of largest cosine above zero, and their cosines; of equal
-        ones, those found first."""
+        ones, those with the smallest number."""
         bound = weights @ self.largest[terms]
-        found, cosine = np.empty(0, int), np.empty(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= (cosine[k - 1] if len(cosine) == k else 0):
-                break
-            score = np.zeros(BLOCK)
-            for t, w in zip(terms, weights):
-                a, b = self.start[t], self.start[t + 1]
-                lo, hi = a + np.searchsorted(self.example[a:b], [block * BLOCK, (block + 1) * BLOCK])
-                score[self.example[lo:hi] - block * BLOCK] += w * self.weight[lo:hi]
-            hit = np.flatnonzero(score)
-            found = np.concatenate([found, hit + block * BLOCK])
-            cosine = np.concatenate([cosine, score[hit]])
-            best = np.argsort(-cosine, kind="stable")[:k]
-            found, cosine = found[best], cosine[best]
-        return found, cosine
+        # The most promising blocks set the mark that any other block must be able to reach.
+        first = bound >= np.partition(bound, -min(4, len(bound)))[-min(4, len(bound))]
+        found, cosine = self._scored(terms, weights, first & (bound > 0))
+        mark = np.partition(cosine, -k)[-k] if len(cosine) >= k else 0
+        more = ~first & (bound >= mark) & (bound > 0)
+        if more.any():
+            also, cosines = self._scored(terms, weights, more)
+            found, cosine = np.concatenate([found, also]), np.concatenate([cosine, cosines])
+        best = np.lexsort((found, -cosine))[:k]
+        return found[best], cosine[best]
+
+    def _scored(self, terms, weights, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lists = [slice(self.start[t], self.start[t + 1]) for t in terms]
+        example = np.concatenate([self.example[x] for x in lists])
+        part = np.concatenate([w * self.weight[x] for w, x in zip(weights, lists)])
+        inside = blocks[example // BLOCK]
+        score = np.bincount(example[inside], part[inside])
+        found = np.flatnonzero(score)
+        return found, score[found]
 
 
 def _vector(terms, counts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -187,8 +191,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     votes = NearestVotes(examples, idf)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[tuple, tuple[float, list[int]]] = {}  # many texts hold the same few terms
         for b in batches:
-            scored = [votes.score(t, c) for t, c in zip(b.column(1).to_pylist(), b.column(2).to_pylist())]
+            scored = []
+            for key in zip(map(tuple, b.column(1).to_pylist()), map(tuple, b.column(2).to_pylist())):
+                if key not in known:
+                    known = known if len(known) < 100_000 else {}
+                    known[key] = votes.score(*key)
+                scored.append(known[key])
             yield pa.record_batch([b.column(0), pa.array([s for s, _ in scored], pa.float64()),
                                    pa.array([e for _, e in scored], pa.list_(pa.int64()))],
                                   ["doc_id", "score", "evidence"])
