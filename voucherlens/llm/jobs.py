@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voucherlens.llm.common import read_table
 from voucherlens.llm.decontamination import find_leaks
+from voucherlens.llm.language_model import score_texts
 from voucherlens.llm.licenses import find_licenses
 from voucherlens.llm.mixing import mix_sources
 from voucherlens.llm.neighbours import nearest_neighbours
@@ -70,3 +71,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that stand earlier."""
     return (remove_repeats(read_table(spark, folder, "documents"))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a model of six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return score_texts(read_table(spark, folder, "documents"), held_out)
