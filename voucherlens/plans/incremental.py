@@ -32,7 +32,7 @@ from voucherlens.functions.columns import UNUSED, format_date, round_money, safe
 from voucherlens.operators.latest import latest_record
 from voucherlens.plans.mart import build_fact, fact_rows, project_fact
 from voucherlens.plans.staging import stage
-from voucherlens.session import ensure_checkpoint_dir
+from voucherlens.session import ensure_checkpoint_dir, stored
 from voucherlens.sources.tables import RawTables
 
 
@@ -48,7 +48,7 @@ def _semi(df: DataFrame, col: str, keys: DataFrame, key: str) -> DataFrame:
     return df.join(keys, F.col(col) == F.col(key), "left_semi")
 
 
-def affected_codes(full: RawTables, delta: RawTables, max_rounds: int = 32) -> tuple[DataFrame, DataFrame]:
+def affected_codes(full: RawTables, delta: RawTables) -> tuple[DataFrame, DataFrame]:
     """(codes, carts) whose fact rows must be rebuilt, closed over shared keys."""
     sales, codes = full.voucher_sales, full.voucher_code
     changed_carts = (_keys(delta.voucher_redemption, "cart_id", "cart")
@@ -68,20 +68,19 @@ def affected_codes(full: RawTables, delta: RawTables, max_rounds: int = 32) -> t
                                    "voucher_code", "code"))
                 .distinct()).checkpoint(eager=True)
     size = code_set.count()
-    for _ in range(max_rounds):
+    while True:
         tids = _keys(_semi(sales, "voucher_code", code_set, "code"), "transaction_id", "_t")
         carts = _keys(_semi(codes, "voucher_code", code_set, "code"), "cart_id", "_k")
         grown = (code_set
                  .unionByName(_keys(_semi(sales, "transaction_id", tids, "_t"), "voucher_code", "code"))
                  .unionByName(_keys(_semi(codes, "cart_id", carts, "_k"), "voucher_code", "code"))
-                 .distinct()).checkpoint(eager=True)
+                 .distinct())
+        grown = stored(grown, "affected-codes")
         new_size = grown.count()
         code_set = grown
         if new_size == size:
             break
         size = new_size
-    else:
-        raise RuntimeError(f"affected set still growing after {max_rounds} rounds")
     cart_set = (_keys(_semi(codes, "voucher_code", code_set, "code"), "cart_id", "cart")
                 .unionByName(changed_carts).distinct())
     return code_set, cart_set

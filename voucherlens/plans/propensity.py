@@ -140,14 +140,14 @@ def use_propensity(raw: RawTables, cutoff: dt.date = DEFAULT_CUTOFF, seed: int =
         return out.fillna({"voucher_rate": prior, "voucher_rate_n": 0.0})
 
     stages = [
-        StringIndexer(inputCols=["voucher_key", "account_status", "consent"],
-                      outputCols=["voucher_ix", "status_ix", "consent_ix"],
+        StringIndexer(inputCols=["account_status", "consent"],
+                      outputCols=["status_ix", "consent_ix"],
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["status_ix", "consent_ix"],
                       outputCols=["status_vec", "consent_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["point_cost", "redemption_rows", "codes_issued",
                                    "has_consent_date", "weekday", "voucher_rate",
-                                   "voucher_rate_n", "voucher_ix", "status_vec", "consent_vec"],
+                                   "voucher_rate_n", "status_vec", "consent_vec"],
                         outputCol="features", handleInvalid="keep"),
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=4,
                       maxBins=64, seed=seed),
