@@ -11,8 +11,12 @@ import os
 from contextlib import redirect_stdout
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.oracle import assert_matches_sql
 from voucherlens.jobs import mart
+from voucherlens.operators.skew import balanced_join
 from voucherlens.plans.reference_sql import reference_sql
 from voucherlens.schemas import RAW_SCHEMAS
 
@@ -51,63 +55,59 @@ def _write(spark, folder, n=6000):
             os.path.join(folder, f"{name}.parquet"))
 
 
-def test_hot_member_is_split_and_results_hold(spark, tmp_path):
+@pytest.fixture()
+def small_limits(spark):
+    """Adaptive execution takes a few kilobytes for a large partition."""
+    saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in saved.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _plan(df) -> str:
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue().split("== Initial Plan ==")[0]
+
+
+def test_hot_member_is_split_and_results_hold(spark, tmp_path, small_limits):
     folder = str(tmp_path)
     _write(spark, folder)
-    saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
-    try:
-        for k, v in SKEW_CONF.items():
-            spark.conf.set(k, v)
-        fact = mart.voucher_performance(spark, folder)
-        fact.collect()
-        buf = io.StringIO()
-        with redirect_stdout(buf):
-            fact.explain()
-        plan = buf.getvalue()
-        # The hot member's rows are joined on (member, salt), spread over tasks.
-        assert "_salt" in plan and "_rsalt" in plan
-        assert_matches_sql(fact, reference_sql("voucher_performance"), folder)
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
-def test_salted_join_equals_plain_join(spark):
-    from voucherlens.operators.skew import salted_left_join
-    left = spark.createDataFrame([(i, 1 if i % 2 else i % 7, f"x{i}") for i in range(400)]
-                                 + [(1000, None, "nokey")], "id long, k long, v string")
-    right = spark.createDataFrame([(1, "one"), (1, "uno"), (3, "three"), (None, "null")],
-                                  "rk long, name string")
-    got = salted_left_join(left, right, "k", "rk", salt_from=["id"], buckets=8)
-    expected = left.join(right, left.k == right.rk, "left")
-    assert sorted(got.collect()) == sorted(expected.collect())
-
-
-def test_salted_join_types_equal_plain_joins(spark):
-    from voucherlens.operators.skew import hot_keys, salted_join
-    left = spark.createDataFrame([(i, 5 if i % 3 else i, f"x{i}") for i in range(300)]
-                                 + [(900, None, "nokey")], "id long, k long, v string")
-    right = spark.createDataFrame([(5, "five"), (5, "cinq"), (3, "three"), (None, "null")],
-                                  "rk long, name string")
-    assert hot_keys(left, "k") == [5]
-    for how in ("inner", "left_semi", "left_anti"):
-        got = salted_join(left, right, "k", "rk", salt_from=["id"], how=how, buckets=4)
-        expected = left.join(right, left.k == right.rk, how)
-        assert sorted(got.collect()) == sorted(expected.collect()), how
-
-
-def test_salted_join_on_two_columns(spark):
-    from voucherlens.operators.skew import hot_keys, salted_join
+    profiles = mart.join_latest_customer(spark, folder)
+    profiles.collect()
+    assert "skew=true" in _plan(profiles)
+    assert_matches_sql(mart.voucher_performance(spark, folder), reference_sql("voucher_performance"), folder)
+
+
+def test_hot_key_is_split_beside_an_aggregated_side(spark, small_limits):
+    # Key 5 holds a third of the rows.
+    left = spark.range(0, 30_000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, 5).otherwise(F.col("id")).alias("k"),
+        F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    right = spark.range(30_000).groupBy(F.col("id").alias("rk")).agg(F.count(F.lit(1)).alias("n"))
+    joined = balanced_join(left, right, "k", "rk").withColumn("task", F.spark_partition_id())
+    rows = joined.collect()
+    assert len(rows) == 30_000 and all(r.n == 1 for r in rows)
+    assert "skew=true" in _plan(joined)
+    assert len({r.task for r in rows if r.k == 5}) > 1
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_balanced_join_equals_plain_join(spark, how):
     left = spark.createDataFrame([(i, "S1" if i % 2 else "S2", 7 if i % 2 else i, i) for i in range(200)]
                                  + [(999, None, 7, 0)], "id long, store string, ref long, x long")
-    right = spark.createDataFrame([("S1", 7, 1.5), ("S1", 7, 2.5), ("S2", 4, 9.0), (None, 7, 0.0)],
-                                  "rs string, rr long, amount double")
-    assert hot_keys(left, ["store", "ref"]) == [("S1", 7)]
-    for how in ("left", "left_anti"):
-        got = salted_join(left, right, ["store", "ref"], ["rs", "rr"], salt_from=["id"],
-                          how=how, buckets=4)
+    for ref_type in ("long", "int"):
+        right = spark.createDataFrame([("S1", 7, 1.5), ("S1", 7, 2.5), ("S2", 4, 9.0), (None, 7, 0.0)],
+                                      f"rs string, rr {ref_type}, amount double")
+        got = balanced_join(left, right, ["store", "ref"], ["rs", "rr"], how)
         expected = left.join(right, (left.store == right.rs) & (left.ref == right.rr), how)
-        assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str), how
+        assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_allocations_do_not_read_profiles(spark, sf_small):
+    for job in (mart.partition_total, mart.safe_divide, mart.allocate_gross_sales,
+                mart.allocate_net_sales, mart.allocate_cogs):
+        assert "customer_history" not in _plan(job(spark, sf_small))

@@ -6,8 +6,8 @@ from voucherlens.operators.checks import (check_summary, duplicate_values, missi
                                           null_rows)
 from voucherlens.operators.joins import broadcast_if_small
 from voucherlens.operators.latest import latest_record, version_rank
-from voucherlens.operators.skew import hot_keys, salted_left_join
+from voucherlens.operators.skew import balanced_join
 
-__all__ = ["allocate", "broadcast_if_small", "check_summary", "duplicate_values",
-           "group_total", "hot_keys", "latest_record", "missing_parents", "null_rows",
-           "salted_left_join", "version_rank"]
+__all__ = ["allocate", "balanced_join", "broadcast_if_small", "check_summary",
+           "duplicate_values", "group_total", "latest_record", "missing_parents", "null_rows",
+           "version_rank"]

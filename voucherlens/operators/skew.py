@@ -3,98 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of the left side's rows; at
-# most 1 / share keys can qualify, so the hot-key list has a fixed bound.
-HOT_SHARE = 0.01
-SALT_BUCKETS = 32
 
-
-def _columns(key: str | Sequence[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
-
-
-def hot_keys(df: DataFrame, key: str | Sequence[str], share: float = HOT_SHARE) -> list:
-    """Values of ``key`` (a column or several; no part NULL) holding at least
-    ``share`` of ``df``'s rows; tuples when ``key`` names several columns.
-
-    Counted with a map-side combined aggregate. One job returns the row total
-    and the largest count; only when some value is hot does a second job fetch
-    the hot values, at most ``1 / share`` of them."""
-    cols = _columns(key)
-    present = None
-    for c in cols:
-        present = F.col(c).isNotNull() if present is None else present & F.col(c).isNotNull()
-    counts = df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    total, largest = counts.agg(F.sum("_n"), F.max("_n")).first()
-    if not total:
-        return []
-    threshold = max(1, int(total * share))
-    if largest < threshold:
-        return []
-    limit = int(1 / share) + 1
-    rows = counts.where(F.col("_n") >= threshold).orderBy(F.col("_n").desc()).limit(limit).collect()
-    return [r[0] if len(cols) == 1 else tuple(r[:len(cols)]) for r in rows]
-
-
-def _is_hot(cols: list[str], hot: list) -> F.Column:
-    if len(cols) == 1:
-        return F.col(cols[0]).isin(hot)
-    cond = None
-    for values in hot:
-        match = None
-        for c, v in zip(cols, values):
-            part = F.col(c) == F.lit(v)
-            match = part if match is None else match & part
-        cond = match if cond is None else cond | match
-    return cond
-
-
-def salted_join(left: DataFrame, right: DataFrame, left_key: str | Sequence[str],
-                right_key: str | Sequence[str], salt_from: Sequence[str], how: str = "left",
-                hot: list | None = None, buckets: int = SALT_BUCKETS,
-                share: float = HOT_SHARE) -> DataFrame:
+def balanced_join(left: DataFrame, right: DataFrame, left_key: str | Sequence[str],
+                  right_key: str | Sequence[str], how: str = "left") -> DataFrame:
     """``left`` joined to ``right`` on equal keys (one column or several, paired in
-    order; ``how`` is one of left, inner, left_semi, left_anti), balanced for hot
-    keys.
+    order), however many of the rows one key holds.
 
-    Rows of hot keys on the left are spread over ``buckets`` salt values taken
-    from a hash of ``salt_from`` (deterministic, so a retried task computes the
-    same salt), and the right rows of those keys are repeated once per salt, so
-    a hot key is joined by ``buckets`` tasks instead of one. Other keys use salt
-    0. Each left row meets exactly one copy of its right rows, so the result
-    equals the plain join. ``hot`` gives the hot keys when they are known;
-    otherwise they are counted from ``left``.
+    Adaptive execution splits a large partition by its measured bytes, so a hot key
+    gets as many tasks as its size asks for. It can only do so where both sides are shuffled for the join, and a side that was
+    aggregated by the key is not: it is partitioned by the key already. The hash of
+    the keys, taken as one more join key, makes Spark shuffle that side too. It
+    changes no result, since equal keys have equal hashes.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how}")
-    lcols, rcols = _columns(left_key), _columns(right_key)
-    on = None
-    for lc, rc in zip(lcols, rcols):
-        part = F.col(lc) == F.col(rc)
-        on = part if on is None else on & part
-    hot = hot_keys(left, lcols, share) if hot is None else hot
-    if not hot:
-        return left.join(right, on, how)
-    is_hot_left = _is_hot(lcols, hot)
-    salted = left.withColumn(
-        "_salt", F.when(is_hot_left, F.pmod(F.xxhash64(*salt_from), F.lit(buckets)))
-        .otherwise(F.lit(0).cast("long")))
-    copies = F.when(_is_hot(rcols, hot),
-                    F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
-                    ).otherwise(F.array(F.lit(0).cast("long")))
-    spread = right.withColumn("_rsalt", F.explode(copies))
-    joined = salted.join(spread, on & (F.col("_salt") == F.col("_rsalt")), how)
-    return joined.drop("_salt", "_rsalt")
-
-
-def salted_left_join(left: DataFrame, right: DataFrame, left_key: str | Sequence[str],
-                     right_key: str | Sequence[str],
-                     salt_from: Sequence[str], buckets: int = SALT_BUCKETS,
-                     share: float = HOT_SHARE) -> DataFrame:
-    """``salted_join`` with ``how="left"``."""
-    return salted_join(left, right, left_key, right_key, salt_from, "left",
-                       buckets=buckets, share=share)
+    lcols = [left_key] if isinstance(left_key, str) else list(left_key)
+    rcols = [right_key] if isinstance(right_key, str) else list(right_key)
+    on = reduce(lambda a, b: a & b, [F.col(a) == F.col(b) for a, b in zip(lcols, rcols, strict=True)])
+    # Equal values of different types, such as int and long, may differ in their hash.
+    if [left.schema[c].dataType for c in lcols] == [right.schema[c].dataType for c in rcols]:
+        on = on & (F.xxhash64(*lcols) == F.xxhash64(*rcols))
+    return left.join(right, on, how)

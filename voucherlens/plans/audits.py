@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voucherlens.functions.columns import safe_date, trim_key
+from voucherlens.operators.skew import balanced_join
 from voucherlens.plans.mart import basket_totals
 from voucherlens.schemas import RAW_DATE_COLUMNS
 from voucherlens.sources.tables import RawTables
@@ -63,7 +64,7 @@ def duplicate_row_audit(raw: RawTables) -> DataFrame:
 def orphan_sale_codes(raw: RawTables) -> DataFrame:
     """Voucher sale rows whose code was never issued (exact, case matters)."""
     issued = raw.voucher_code.select(F.col("voucher_code").alias("_issued")).distinct()
-    return (raw.voucher_sales.join(issued, F.col("voucher_code") == F.col("_issued"), "left_anti")
+    return (balanced_join(raw.voucher_sales, issued, "voucher_code", "_issued", "left_anti")
             .select("transaction_id", "store_code", "ref_no", "voucher_code"))
 
 

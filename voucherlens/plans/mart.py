@@ -35,7 +35,7 @@ from voucherlens.functions.columns import (ISO, format_date, format_time,
                                            total_discount, trim_key, usage_status)
 from voucherlens.operators.joins import broadcast_if_small
 from voucherlens.operators.latest import latest_record, version_rank
-from voucherlens.operators.skew import salted_left_join
+from voucherlens.operators.skew import balanced_join
 from voucherlens.plans.staging import Staged, stage
 from voucherlens.sources.tables import RawTables
 
@@ -77,10 +77,7 @@ def sales_with_promo(stg_voucher_sales: DataFrame, promo: DataFrame) -> DataFram
     """Each sale row with its receipt's promo total, 0 when the receipt has none."""
     p = promo.select(F.col("store_code").alias("_p_store"), F.col("ref_no").alias("_p_ref"),
                      "total_promo_discount")
-    # The promo totals are already partitioned by receipt, so a receipt holding a
-    # large share of sale rows is salted rather than left to one task.
-    joined = salted_left_join(stg_voucher_sales, p, ["store_code", "ref_no"],
-                              ["_p_store", "_p_ref"], salt_from=stg_voucher_sales.columns)
+    joined = balanced_join(stg_voucher_sales, p, ["store_code", "ref_no"], ["_p_store", "_p_ref"])
     return joined.select(*stg_voucher_sales.columns,
                          F.coalesce(F.col("total_promo_discount"), F.lit(0))
                          .cast(MONEY_TYPE).alias("promotion_code_discount"))
@@ -131,7 +128,7 @@ def _sale_side(st: Staged, with_lookups: bool) -> DataFrame:
     return s.join(baskets, F.col("s_tkey") == F.col("bt_key"), "left")
 
 
-def _redemption_side(st: Staged, with_lookups: bool) -> DataFrame:
+def _redemption_side(st: Staged, with_lookups: bool, with_profiles: bool) -> DataFrame:
     r = st.stg_voucher_redemption.select(
         F.col("payment_date").alias("r_payment_date"), F.col("cart_id").alias("r_cart_id"),
         F.col("customer_number").alias("r_customer_number"),
@@ -142,15 +139,12 @@ def _redemption_side(st: Staged, with_lookups: bool) -> DataFrame:
             F.col("voucher_id").alias("c_voucher_id"), F.col("voucher_name").alias("c_voucher_name"),
             F.col("promotion_name_en").alias("c_promotion_name")))
         r = r.join(catalogue, F.col("r_voucher_id") == F.col("c_voucher_id"), "left")
+    if with_profiles:
         versions = st.stg_customer.select("customer_id", "customer_history_id", "consent_date")
         profiles = latest_record(versions, ["customer_id"], "customer_history_id").select(
             F.col("customer_id").alias("p_customer_id"),
             F.col("consent_date").alias("p_consent_date"))
-        # One member can hold a large share of redemptions, and the profile
-        # side is already partitioned by member, so adaptive execution cannot
-        # split that join; hot members are salted instead.
-        r = salted_left_join(r, profiles, "r_customer_id", "p_customer_id",
-                             salt_from=["r_cart_id", "r_payment_date", "r_voucher_id"])
+        r = balanced_join(r, profiles, "r_customer_id", "p_customer_id")
     return r
 
 
@@ -176,24 +170,26 @@ def _purchase_totals(st: Staged, sales: DataFrame, with_lookups: bool) -> DataFr
     else:
         red = red.select("_r_cart", F.lit(1).cast("long").alias("_rows"))
     per_cart = red.groupBy("_r_cart").agg(F.sum("_rows").alias("_cart_rows"))
-    per_code = (st.stg_voucher.where(F.col("cart_id").isNotNull())
-                .select(F.col("cart_id").alias("_k_cart"), F.col("voucher_code").alias("_k_code"))
-                .join(per_cart, F.col("_k_cart") == F.col("_r_cart"))
+    issued = st.stg_voucher.where(F.col("cart_id").isNotNull()).select(
+        F.col("cart_id").alias("_k_cart"), F.col("voucher_code").alias("_k_code"))
+    per_code = (balanced_join(issued, per_cart, "_k_cart", "_r_cart", "inner")
                 .groupBy("_k_code").agg(F.sum("_cart_rows").alias("_code_rows")))
-    matched = (sales.select("s_transaction_id", "s_voucher_code", "weight")
-               .join(per_code, F.col("s_voucher_code") == F.col("_k_code")))
+    matched = balanced_join(sales.select("s_transaction_id", "s_voucher_code", "weight"), per_code,
+                            "s_voucher_code", "_k_code", "inner")
     contrib = matched.select("s_transaction_id",
                              (F.col("weight") * F.col("_code_rows")).alias("_contrib"))
     return contrib.groupBy(F.col("s_transaction_id").alias("t_transaction_id")).agg(
         F.sum("_contrib").cast("decimal(38,4)").alias("transaction_total"))
 
 
-def fact_rows(st: Staged, with_lookups: bool = True,
+def fact_rows(st: Staged, with_lookups: bool = True, with_profiles: bool = True,
               null_group_total: F.Column | None = None) -> DataFrame:
     """The joined fact rows before projection, with ``weight`` and ``transaction_total``.
 
-    ``with_lookups=False`` leaves out the catalogue, store and profile lookups
-    (the minimal revenue slice). ``null_group_total`` replaces the computed total
+    ``with_lookups=False`` leaves out the catalogue and the stores, and with them the
+    rows that their repeated keys add (the minimal revenue slice).
+    ``with_profiles=False`` leaves out the members' profiles, which add columns but no
+    rows. ``null_group_total`` replaces the computed total
     of the NULL-id group (used when only part of the fact is rebuilt).
     """
     sales = _sale_side(st, with_lookups).withColumn(
@@ -206,7 +202,7 @@ def fact_rows(st: Staged, with_lookups: bool = True,
     null_group = null_group_total if null_group_total is not None else F.coalesce(
         totals.where(F.col("t_transaction_id").isNull()).select(F.sum("transaction_total"))
         .scalar(), F.lit(0).cast("decimal(38,4)"))
-    red = _redemption_side(st, with_lookups)
+    red = _redemption_side(st, with_lookups, with_profiles)
     codes = st.stg_voucher.select(F.col("cart_id").alias("k_cart_id"),
                                   F.col("voucher_code").alias("k_voucher_code"),
                                   F.col("voucher_use_date").alias("k_voucher_use_date"))
@@ -337,7 +333,7 @@ def join_branch(st: Staged) -> DataFrame:
 def join_latest_customer(st: Staged) -> DataFrame:
     r = st.stg_voucher_redemption.select("cart_id", "customer_id")
     p = latest_profiles(st.stg_customer).withColumnRenamed("customer_id", "_p_customer")
-    return (salted_left_join(r, p, "customer_id", "_p_customer", salt_from=["cart_id"])
+    return (balanced_join(r, p, "customer_id", "_p_customer")
             .select("cart_id", "customer_id", "customer_history_id", "account_status",
                     "consent", "consent_date"))
 
@@ -371,7 +367,7 @@ def weights(st: Staged) -> DataFrame:
 
 
 def purchase_totals(st: Staged) -> DataFrame:
-    rows = fact_rows(st)
+    rows = fact_rows(st, with_profiles=False)
     return rows.select(F.col("r_cart_id").alias("redeem_order_id"),
                        F.col("s_transaction_id").alias("transaction_id"),
                        F.col("weight").cast("double").alias("total_discount"),
@@ -379,13 +375,13 @@ def purchase_totals(st: Staged) -> DataFrame:
 
 
 def shares(st: Staged) -> DataFrame:
-    rows = fact_rows(st)
+    rows = fact_rows(st, with_profiles=False)
     return rows.select(F.col("r_cart_id").alias("redeem_order_id"), _share().alias("share"))
 
 
 def allocation(st: Staged, which: str) -> DataFrame:
     """One allocated amount per fact row: ``gross``, ``net`` or ``cogs``."""
-    rows = fact_rows(st)
+    rows = fact_rows(st, with_profiles=False)
     amount, name = {
         "gross": (F.coalesce(F.col("bt_gross"), F.lit(0).cast(MONEY_TYPE)),
                   "allocated_sales_before_discount"),
@@ -402,7 +398,7 @@ def allocation(st: Staged, which: str) -> DataFrame:
 def basket_revenue(st: Staged) -> DataFrame:
     """Minimal slice: basket revenue belonging to each redeemed voucher, from
     redemptions, codes, sales, promo lines and baskets only."""
-    rows = fact_rows(st, with_lookups=False)
+    rows = fact_rows(st, with_lookups=False, with_profiles=False)
     gross = F.coalesce(F.col("bt_gross"), F.lit(0).cast(MONEY_TYPE))
     return rows.select(F.col("r_cart_id").alias("redeem_order_id"),
                        F.col("k_voucher_code").alias("redeem_voucher_code"),

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voucherlens.functions.columns import ISO, MONTH_DAY_YEAR, safe_date
-from voucherlens.operators.skew import salted_left_join
+from voucherlens.operators.skew import balanced_join
 from voucherlens.plans.mart import latest_profiles
 from voucherlens.plans.staging import stg_customer
 from voucherlens.session import ensure_checkpoint_dir
@@ -68,8 +68,8 @@ def cart_features(raw: RawTables) -> DataFrame:
         F.coalesce(F.col("account_status"), F.lit("?")).alias("account_status"),
         F.coalesce(F.col("consent"), F.lit("?")).alias("consent"),
         F.col("consent_date").isNotNull().cast("double").alias("has_consent_date"))
-    out = salted_left_join(carts.join(codes, F.col("cart_id") == F.col("_k_cart"), "left"),
-                           profile, "customer_id", "_p_customer", salt_from=["cart_id"])
+    out = balanced_join(carts.join(codes, F.col("cart_id") == F.col("_k_cart"), "left"),
+                        profile, "customer_id", "_p_customer")
     return out.select(
         "cart_id", "customer_id", "first_payment_date", "payment_date",
         F.coalesce(F.col("voucher_id").cast("string"), F.lit("?")).alias("voucher_key"),
