@@ -10,3 +10,7 @@ from voucherlens.plans import gifting
 
 def gifting_network_components(spark: SparkSession, folder: str) -> DataFrame:
     return gifting.gifting_network_components(spark, raw(spark, folder))
+
+
+def member_gifting_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return gifting.member_gifting_summary(spark, raw(spark, folder))

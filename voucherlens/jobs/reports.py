@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voucherlens.jobs.common import staged
-from voucherlens.plans import reports
+from voucherlens.jobs.common import raw, staged
+from voucherlens.plans import baskets, reports
 from voucherlens.plans.mart import build_fact, fact_rows, project_fact
 
 
@@ -81,3 +81,7 @@ def store_daily_voucher_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def voucher_points_return(spark: SparkSession, folder: str) -> DataFrame:
     return reports.voucher_points_return(_fact(spark, folder))
+
+
+def basket_value_by_vouchers(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.basket_value_by_vouchers(raw(spark, folder))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherlens.plans.staging import Staged
+from voucherlens.sources.load import overwrite_load
 
 FACT_VIEW = "fct_voucher_sales_performance"
 
@@ -21,6 +22,18 @@ def publish_views(spark: SparkSession, staged: Staged, fact: DataFrame) -> list[
     return names
 
 
+def publish_stored_view(spark: SparkSession, name: str, df: DataFrame, location_root: str,
+                        database: str | None = None) -> DataFrame:
+    """Store ``df`` and publish it as a catalog view, which later sessions can read.
+
+    A catalog view can only name tables, so the rows are loaded into ``<name>_rows``
+    first. Returns the rows as stored."""
+    view = f"{database}.{name}" if database else name
+    rows = overwrite_load(spark, df, f"{view}_rows", location_root)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {view}_rows")
+    return rows
+
+
 def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     """(view_name, row_count) from a full select of each view, in one job."""
     parts = [spark.table(n).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
