@@ -32,7 +32,7 @@ def exact_medians(df: DataFrame, group: str, value: str) -> DataFrame:
               .withColumn("_first", F.col("_last") - F.col("_n") + 1))
     hits = [((F.col("_first") <= p) & (F.col("_last") >= p)).cast("int") for p in (low, high)]
     return (placed.groupBy(group)
-            .agg((F.sum(F.col(value).cast("double") * (hits[0] + hits[1])) / 2).alias("median")))
+            .agg((F.sum(F.col(value) * (hits[0] + hits[1])).cast("double") / 2).alias("median")))
 
 
 def basket_value_by_vouchers(raw: RawTables) -> DataFrame:
