@@ -81,6 +81,22 @@ def term_counts(docs: DataFrame, terms: list[str]) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, "id long, terms array<int>, counts array<int>")
 
 
+def document_frequencies(counts: DataFrame, n_terms: int) -> np.ndarray:
+    """In how many rows of ``counts`` each term occurs. Every task adds up its own rows first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(n_terms, np.int64)
+        for b in batches:
+            seen += np.bincount(b.column(0).flatten().to_numpy(), minlength=n_terms)
+        some = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(some), pa.array(seen[some])], ["term", "n"])
+
+    out = np.zeros(n_terms)
+    parts = counts.select("terms").mapInArrow(run, "term long, n long")
+    for r in parts.groupBy("term").agg(F.sum("n").alias("n")).collect():
+        out[r.term] = r.n
+    return out
+
+
 class BlockMaxIndex:
     """Examples as postings by term, with the largest weight of each term in each block."""
 
@@ -182,10 +198,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     chosen = F.broadcast(stored(chosen, "toxicity-examples"))  # bounded by most_examples
     terms = telling_terms(rows.join(chosen, F.col("id") == F.col("example")).select("text", "label"))
     counts = stored(term_counts(rows, terms), "toxicity-terms")
-    every = counts.count()
-    seen = {r.term: r.n for r in counts.select(F.explode("terms").alias("term")).groupBy("term")
-            .agg(F.count(F.lit(1)).alias("n")).collect()}
-    idf = np.log((1 + every) / (1 + np.array([seen.get(i, 0) for i in range(len(terms))], float))) + 1
+    idf = np.log((1 + counts.count()) / (1 + document_frequencies(counts, len(terms)))) + 1
     examples = (counts.join(chosen, F.col("id") == F.col("example"))
                 .dropDuplicates(["id"]).select("id", "terms", "counts", "label").collect())
     votes = NearestVotes(examples, idf)
