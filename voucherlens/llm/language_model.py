@@ -1,13 +1,14 @@
 """Score texts with a bigram language model held in an Elias-Fano trie.
 
-Every word of the training documents is counted. The trie's first level holds the
-words frequent enough to say something about the next word, its second level the
-frequent pairs: each word points at its successors, and both the pointers and the
-successors are rising numbers, stored as Elias-Fano sequences of a few bits each.
-Probabilities are smoothed by absolute discounting and quantised to a byte.
-Thresholds are shares of all tokens, so the trie has a bound whatever the corpus
-holds, and every task maps its own copy into memory. Words and pairs that it
-lacks get the smoothed frequency of the word, looked up by a join with all counts.
+Every word and every pair of neighbouring words of the training documents is counted,
+none is left out, so the model grows with the corpus. No task could hold all of it:
+texts are scored in blocks, and each block gets the corpus-wide counts of just the
+words and pairs that it holds.
+
+Of these a task builds a trie and maps it into memory. Each word points at its successors
+there; both the pointers and the successors are rising numbers, stored as Elias-Fano
+sequences of a few bits each. Probabilities are drawn to the frequency of the word
+alone where its predecessor is rare, and quantised to a byte.
 """
 
 from __future__ import annotations
@@ -25,11 +26,10 @@ from pyspark.sql import functions as F
 from voucherlens.llm.common import packed, sums_between, words_of
 from voucherlens.session import stored
 
-#: Least share of all tokens for a word, and for a pair, to be in the trie.
-WORD_SHARE, PAIR_SHARE = 2e-5, 1e-6
-DISCOUNT = 0.75
-#: Bytes of text scored together.
-BLOCK = 24 << 20
+#: A predecessor seen this often is trusted as much as the frequency of the word alone.
+PRIOR = 300.0
+#: Bytes of text scored together, and about as many whose counts one task adds up.
+BLOCK = 16 << 20
 #: Hash of the mark that ends every text; no word is empty.
 END = xxhash.xxh64_intdigest(b"") - 2 ** 63
 
@@ -60,7 +60,8 @@ class EliasFano:
     @staticmethod
     def encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         most = int(values[-1]) if len(values) else 0
-        kind = np.uint8 if most // max(len(values), 1) < 1 << 12 else np.uint16
+        gap = most // max(len(values), 1)
+        kind = np.uint8 if gap < 1 << 12 else np.uint16 if gap < 1 << 20 else np.uint32
         high = values >> (8 * np.dtype(kind).itemsize)
         bits = np.zeros((int(high[-1]) if len(values) else 0) + len(values) + 1, np.uint8)
         bits[high + np.arange(len(values))] = 1
@@ -91,29 +92,26 @@ def _quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Trie:
-    """Words (hashes) and pairs of them with log10 probabilities, mapped from bytes."""
+    """Words, by number, and pairs of them with log10 probabilities, mapped from bytes."""
 
     def __init__(self, parts: dict[str, np.ndarray]):
-        self.words, self.back, self.levels = parts["words"], parts["back"], parts["levels"]
+        self.back, self.levels = parts["back"], parts["levels"]
         self.pair, self.pair_levels = parts["pair"], parts["pair_levels"]
         self.pointers = EliasFano(parts["pointers_low"], parts["pointers_high"], len(parts["pointers_low"]))
         self.next = EliasFano(parts["next_low"], parts["next_high"], len(parts["next_low"]))
 
     @staticmethod
-    def packed(words, word_count, first, second, pair_count, total: int, distinct: int) -> tuple[bytes, list]:
-        """The trie's bytes and where its parts lie. Pairs are given as places in the
-        sorted ``words``, ordered."""
-        n = len(words)
-        single = (word_count + 1) / (total + distinct + 1)
-        p = (pair_count - DISCOUNT) / word_count[first]
-        left = 1 - np.bincount(first, p, n)[:n]
-        unseen = 1 - np.bincount(first, single[second], n)[:n]
-        back, levels = _quantised(np.log10(np.maximum(left, 1e-9) / np.maximum(unseen, 1e-9)))
-        pair, pair_levels = _quantised(np.log10(p))
+    def packed(single: np.ndarray, word_count: np.ndarray, first: np.ndarray, second: np.ndarray,
+               pair_count: np.ndarray) -> tuple[bytes, list]:
+        """The trie's bytes and where its parts lie. ``single`` is each word's probability
+        alone; pairs are given in rising order."""
+        n = len(single)
+        back, levels = _quantised(np.log10(PRIOR / (word_count + PRIOR)))
+        pair, pair_levels = _quantised(np.log10((pair_count + PRIOR * single[second]) / (word_count[first] + PRIOR)))
         pointers = EliasFano.encoded(np.searchsorted(first, np.arange(n + 1)))
         # Successors count on from their word's own start, so the whole level rises.
         successors = EliasFano.encoded(first * n + second)
-        parts = {"words": words, "back": back, "levels": levels, "pair": pair, "pair_levels": pair_levels,
+        parts = {"back": back, "levels": levels, "pair": pair, "pair_levels": pair_levels,
                  "pointers_low": pointers[0], "pointers_high": pointers[1],
                  "next_low": successors[0], "next_high": successors[1]}
         data, table = b"", []
@@ -131,42 +129,61 @@ class Trie:
             view = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
         return cls({name: np.frombuffer(view, kind, size, at) for name, kind, at, size in table})
 
-    def place(self, hashes: np.ndarray) -> np.ndarray:
-        """Places of words in the first level, -1 for others."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
-
     def log10(self, before: np.ndarray, word: np.ndarray, single: np.ndarray) -> np.ndarray:
-        """log10 probability of each word (a place) after the one ``before`` it; ``single``
-        is that of the word alone."""
-        out = single.copy()
-        known = np.flatnonzero(before >= 0)
-        context = before[known]
-        out[known] += self.levels[self.back[context]]
-        both = known[(word[known] >= 0) & (self.pointers.at(context + 1) > self.pointers.at(context))]
-        if len(both):
-            found = self.next.find(before[both] * len(self.words) + word[both])
-            hit = found >= 0
-            out[both[hit]] = self.pair_levels[self.pair[found[hit]]]
+        """log10 probability of each word after the one ``before`` it; ``single`` is that
+        of the word alone."""
+        out = single + self.levels[self.back[before]]
+        some = np.flatnonzero(self.pointers.at(before + 1) > self.pointers.at(before))
+        if len(some):
+            found = self.next.find(before[some] * len(self.back) + word[some])
+            out[some[found >= 0]] = self.pair_levels[self.pair[found[found >= 0]]]
         return out
 
 
-def _pairs(train: DataFrame, words: np.ndarray) -> DataFrame:
-    """(pair, n): how often two frequent words follow each other, as first * size + second."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            hashes, token, offsets = hashed_words(b.column(0))
-            at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-            place = np.where(words[at] == hashes, at, -1)[token]
-            before = np.roll(place, 1)
-            before[offsets[:-1]] = np.searchsorted(words, END)  # a text begins after an end
-            both = (before >= 0) & (place >= 0)
-            pair, n = np.unique(before[both] * len(words) + place[both], return_counts=True)
-            yield pa.record_batch([pa.array(pair), pa.array(n)], ["pair", "n"])
-
-    return train.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+class Grams:
+    """The words of some texts and the pairs in which they follow each other. ``keys``
+    identifies both in other texts too: words have even keys, pairs odd ones."""
+
+    def __init__(self, texts: pa.Array):
+        words, self.token, self.offsets = hashed_words(texts)
+        self.before = np.roll(self.token, 1)
+        self.before[self.offsets[:-1]] = np.searchsorted(words, END)  # a text begins after an end
+        self.size = len(words)
+        self.codes = self.before * self.size + self.token
+        self.pairs = np.unique(self.codes)
+        words, one = words.view(np.uint64), np.uint64(1)
+        mixed = (words[self.pairs // self.size] ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ (mixed >> np.uint64(29)) ^ words[self.pairs % self.size]) * np.uint64(0x94D049BB133111EB)
+        keys = np.concatenate([words & ~one, (mixed ^ (mixed >> np.uint64(32))) | one])
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each key occurs among the chosen tokens."""
+        pair = np.searchsorted(self.pairs, self.codes[chosen])
+        return np.concatenate([np.bincount(self.token[chosen], minlength=self.size),
+                               np.bincount(pair, minlength=len(self.pairs))])[self.order]
+
+    def split(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts given by key as those of the words and those of the pairs."""
+        out = np.empty_like(counts)
+        out[self.order] = counts
+        return out[:self.size], out[self.size:]
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """The counts of all blocks added up, given back to every block in the order of its
+    keys; beside the first, the number of all words and of different ones."""
+    held = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
+    own = np.concatenate([np.frombuffer(n, np.int32) for n in table.column("n").to_pylist()])
+    keys, place = np.unique(np.concatenate(held), return_inverse=True)
+    n = np.bincount(place, own).astype(np.int64)
+    words, rest = n[keys % np.uint64(2) == 0], [0] * (len(held) - 1)
+    ends = np.cumsum([len(k) for k in held])
+    return pa.table({"block": table.column("block"), "part": table.column("part"),
+                     "n": pa.array([n[p].tobytes() for p in np.split(place, ends[:-1])], pa.binary()),
+                     "words": pa.array([int(words.sum()), *rest], pa.int64()),
+                     "different": pa.array([int((words > 0).sum()), *rest], pa.int64())})
 
 
 def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,47 +195,42 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     count each. Without any training row all frequencies are those of unseen words."""
     rows = (packed(docs.withColumn("_held_out", held_out), id_col, text_col)
             .select(F.col("id").cast("long").alias("id"), "text", F.col("row._held_out").alias("held_out")))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(size // BLOCK + 1)))
+    parts = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK + 1
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(parts)))
 
     def count(table: pa.Table) -> pa.Table:
-        hashes, token, offsets = hashed_words(table.column("text"))
-        train = np.repeat(~table.column("held_out").to_numpy(), np.diff(offsets))
-        return pa.table({"block": np.full(len(hashes), table.column("block")[0].as_py()), "word": hashes,
-                         "n": np.bincount(token[train], minlength=len(hashes))})
-
-    seen = stored(blocks.groupBy("block").applyInArrow(count, "block long, word long, n long"), "block-words")
-    counts = stored(seen.groupBy(F.col("word").alias("_word")).agg(F.sum("n").alias("count")), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    frequent = counts.where((F.col("count") >= WORD_SHARE * total) & (F.col("count") > 0) | (F.col("_word") == END))
-    frequent = frequent.orderBy("_word").toArrow()  # at most 1 / WORD_SHARE words
-    words, word_count = (frequent.column(c).to_numpy() for c in ("_word", "count"))
-    pairs = [np.empty(0, np.int64)] * 2
-    if total:
-        often = (_pairs(rows.where(~F.col("held_out")), words)
-                 .where(F.col("n") >= max(2.0, PAIR_SHARE * total)).orderBy("pair").toArrow())
-        pairs = [often.column(c).to_numpy() for c in ("pair", "n")]
-    n = max(len(words), 1)
-    model = Trie.packed(words, np.maximum(word_count, 1), pairs[0] // n, pairs[0] % n, pairs[1], total, distinct)
-    model = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the two shares
+        grams = Grams(table.column("text"))
+        train = np.repeat(~table.column("held_out").to_numpy(), np.diff(grams.offsets))
+        n = grams.counts(train).astype(np.int32)
+        # Each part is a range of keys, so that parts in order hold the keys in order.
+        cuts = np.searchsorted(grams.keys, np.array([(p << 64) // parts for p in range(parts)], np.uint64))
+        cuts = np.append(cuts, len(n))
+        some = np.flatnonzero(np.diff(cuts))
+        return pa.table({"block": np.full(len(some), table.column("block")[0].as_py()), "part": some,
+                         "keys": pa.array([grams.keys[cuts[p]:cuts[p + 1]].tobytes() for p in some], pa.binary()),
+                         "n": pa.array([n[cuts[p]:cuts[p + 1]].tobytes() for p in some], pa.binary())})
+
+    counts = stored(blocks.groupBy("block").applyInArrow(count, "block long, part long, keys binary, n binary")
+                    .groupBy("part").applyInArrow(
+                        _add_up, "block long, part long, n binary, words long, different long"), "word-counts")
+    total, different = counts.agg(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        hashes, token, offsets = hashed_words(table.column("text"))
-        order = np.argsort(known.column("word").to_numpy())
-        number = known.column("count").to_numpy()[order]
-        single = np.log10((number + 1) / (total + distinct + 1))
-        trie = Trie.mapped(*model.value)
-        place = trie.place(hashes)[token]
-        before = np.roll(place, 1)
-        before[offsets[:-1]] = trie.place(np.array([END]))[0]
+        grams = Grams(table.column("text"))
+        n = known.sort_by("part").column("n").to_pylist()
+        word, pair = grams.split(np.frombuffer(b"".join(n), np.int64))
+        single = (word + 1) / (total + different + 1)
+        seen = pair > 0
+        first, second = np.divmod(grams.pairs[seen], grams.size)
+        trie = Trie.mapped(*Trie.packed(single, word, first, second, pair[seen]))
+        alone, token, offsets = np.log10(single)[grams.token], grams.token, grams.offsets
         return pa.table({
             "doc_id": table.column("id"), "held_out": table.column("held_out"), "n_tokens": np.diff(offsets),
-            "n_known": sums_between(number[token] > 0, offsets).astype(np.int64),
+            "n_known": sums_between(word[token] > 0, offsets).astype(np.int64),
             "train_tokens": np.full(table.num_rows, total, np.int64),
-            "base_score": sums_between(single[token], offsets),
-            "score": sums_between(trie.log10(before, place, single[token]), offsets)})
+            "base_score": sums_between(alone, offsets),
+            "score": sums_between(trie.log10(grams.before, token, alone), offsets)})
 
-    known = seen.join(counts, F.col("word") == F.col("_word")).select("block", "word", "count")
-    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(counts.select("block", "part", "n").groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
