@@ -29,7 +29,7 @@ from voucherlens.session import stored
 #: A predecessor seen this often is trusted as much as the frequency of the word alone.
 PRIOR = 300.0
 #: Bytes of text scored together, and about as many whose counts one task adds up.
-BLOCK = 16 << 20
+BLOCK = 8 << 20
 #: Hash of the mark that ends every text; no word is empty.
 END = xxhash.xxh64_intdigest(b"") - 2 ** 63
 
@@ -171,17 +171,26 @@ class Grams:
         return out[:self.size], out[self.size:]
 
 
+def _bytes(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones: small numbers compress well so."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _numbers(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+
+
 def _add_up(table: pa.Table) -> pa.Table:
     """The counts of all blocks added up, given back to every block in the order of its
     keys; beside the first, the number of all words and of different ones."""
-    held = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
-    own = np.concatenate([np.frombuffer(n, np.int32) for n in table.column("n").to_pylist()])
+    held = [np.cumsum(_numbers(k, np.uint64), dtype=np.uint64) for k in table.column("steps").to_pylist()]
+    own = np.concatenate([_numbers(n, np.int32) for n in table.column("n").to_pylist()])
     keys, place = np.unique(np.concatenate(held), return_inverse=True)
     n = np.bincount(place, own).astype(np.int64)
     words, rest = n[keys % np.uint64(2) == 0], [0] * (len(held) - 1)
     ends = np.cumsum([len(k) for k in held])
     return pa.table({"block": table.column("block"), "part": table.column("part"),
-                     "n": pa.array([n[p].tobytes() for p in np.split(place, ends[:-1])], pa.binary()),
+                     "n": pa.array([_bytes(n[p]) for p in np.split(place, ends[:-1])], pa.binary()),
                      "words": pa.array([int(words.sum()), *rest], pa.int64()),
                      "different": pa.array([int((words > 0).sum()), *rest], pa.int64())})
 
@@ -207,10 +216,11 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         cuts = np.append(cuts, len(n))
         some = np.flatnonzero(np.diff(cuts))
         return pa.table({"block": np.full(len(some), table.column("block")[0].as_py()), "part": some,
-                         "keys": pa.array([grams.keys[cuts[p]:cuts[p + 1]].tobytes() for p in some], pa.binary()),
-                         "n": pa.array([n[cuts[p]:cuts[p + 1]].tobytes() for p in some], pa.binary())})
+                         "steps": pa.array([_bytes(np.diff(grams.keys[cuts[p]:cuts[p + 1]], prepend=np.uint64(0)))
+                                            for p in some], pa.binary()),  # from one key to the next
+                         "n": pa.array([_bytes(n[cuts[p]:cuts[p + 1]]) for p in some], pa.binary())})
 
-    counts = stored(blocks.groupBy("block").applyInArrow(count, "block long, part long, keys binary, n binary")
+    counts = stored(blocks.groupBy("block").applyInArrow(count, "block long, part long, steps binary, n binary")
                     .groupBy("part").applyInArrow(
                         _add_up, "block long, part long, n binary, words long, different long"), "word-counts")
     total, different = counts.agg(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
@@ -218,7 +228,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
         grams = Grams(table.column("text"))
         n = known.sort_by("part").column("n").to_pylist()
-        word, pair = grams.split(np.frombuffer(b"".join(n), np.int64))
+        word, pair = grams.split(np.concatenate([_numbers(x, np.int64) for x in n]))
         single = (word + 1) / (total + different + 1)
         seen = pair > 0
         first, second = np.divmod(grams.pairs[seen], grams.size)
