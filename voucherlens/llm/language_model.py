@@ -30,6 +30,8 @@ from voucherlens.session import stored
 PRIOR = 300.0
 #: Bytes of text scored together, and about as many whose counts one task adds up.
 BLOCK = 8 << 20
+#: Tokens looked up in the trie at once.
+TOKENS = 1 << 17
 #: Hash of the mark that ends every text; no word is empty.
 END = xxhash.xxh64_intdigest(b"") - 2 ** 63
 
@@ -234,12 +236,14 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         first, second = np.divmod(grams.pairs[seen], grams.size)
         trie = Trie.mapped(*Trie.packed(single, word, first, second, pair[seen]))
         alone, token, offsets = np.log10(single)[grams.token], grams.token, grams.offsets
+        after = np.concatenate([trie.log10(grams.before[i:i + TOKENS], token[i:i + TOKENS], alone[i:i + TOKENS])
+                                for i in range(0, len(token), TOKENS)])
         return pa.table({
             "doc_id": table.column("id"), "held_out": table.column("held_out"), "n_tokens": np.diff(offsets),
             "n_known": sums_between(word[token] > 0, offsets).astype(np.int64),
             "train_tokens": np.full(table.num_rows, total, np.int64),
             "base_score": sums_between(alone, offsets),
-            "score": sums_between(trie.log10(grams.before, token, alone), offsets)})
+            "score": sums_between(after, offsets)})
 
     return blocks.groupBy("block").cogroup(counts.select("block", "part", "n").groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
