@@ -85,7 +85,8 @@ def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 def _links(file: np.ndarray, bits: np.ndarray, mine: np.ndarray, most_bits: int) -> np.ndarray:
     """For each row the position of a row it is linked with, directly or not. Rows
-    lie sorted by file; a pair is compared where its first row is ``mine``."""
+    lie sorted by file and, within it, in the same order for every part of the file; a
+    pair is compared where its first row is ``mine``."""
     n = len(file)
     label, tables = np.arange(n), np.bitwise_count(bits[:, None] ^ PIVOTS).astype(np.int8)
     end = np.searchsorted(file, file, side="right")
@@ -149,7 +150,8 @@ def linked_pairs(prints: DataFrame, most_bits: int = 4) -> DataFrame:
         if rest is not None:
             yield links(rest)
 
-    return (parts.repartition("file").sortWithinPartitions("file")
+    # By fingerprint too: parts that saw a pair in different orders could both leave it to the other.
+    return (parts.repartition("file").sortWithinPartitions("file", "fingerprint")
             .mapInArrow(run, "a long, b long").distinct())
 
 
