@@ -12,6 +12,10 @@ GRAM bytes with the smallest hash is its anchor, so equal strings have equal
 anchors at equal places. An anchor that occurs once has nothing to compare. One whose whole
 surroundings are those of an earlier one repeats it. What is left are the edges of
 repeated passages, and these surroundings are the texts that get sorted.
+
+An anchor that very many documents hold would bring all its surroundings to one task.
+Its strings are compared by their hashes instead, of which Spark finds the first place of
+each with an aggregate that combines before the shuffle.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +36,8 @@ REACH = LONG - GRAM  # an anchor lies at most this far into its string
 WIDE = REACH + LONG
 #: Bytes of text hashed at once, and of anchors compared by one task.
 CHUNK, PART = 1 << 22, 48 << 20
+#: Anchors that occur more often are compared by hashes; one in so many texts is looked at to find them.
+FREQUENT, SAMPLED = 50_000, 64
 NO_ID = -2 ** 63
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -89,12 +96,70 @@ def _chunks(b: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[bytes]]]:
         yield ids[own], [texts[i] for i in own]
 
 
-def _anchor_parts(rows: DataFrame, parts: int) -> DataFrame:
-    """(part, anchors): anchors dealt out by their hash, many to a row."""
+def _anchors_of(b: pa.RecordBatch) -> np.ndarray:
+    return np.concatenate([np.empty(0, _ANCHOR), *[_anchors(texts, ids) for ids, texts in _chunks(b)]])
+
+
+def _frequent_anchors(rows: DataFrame) -> np.ndarray:
+    """Hashes of the anchors that occur about FREQUENT times or more, by a sample of the texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            value, n = np.unique(_anchors_of(b)["hash"], return_counts=True)
+            yield pa.record_batch([pa.array(value.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    some = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(SAMPLED)) == 0)
+    found = (some.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+             .where(F.col("n") * SAMPLED > FREQUENT).collect())
+    return np.array([r.hash for r in found], np.int64).view(np.uint64)
+
+
+def _repeats_of_frequent(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(id, start, stop): starts of strings around ``frequent`` anchors that start earlier, too."""
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            a = _anchors_of(b)
+            a = a[np.isin(a["hash"], frequent)]
+            yield pa.record_batch([pa.array(x) for x in (
+                a["hash"].view(np.int64), a["around"].view(np.int64), a["id"], a["at"], a["at"] - a["first"],
+                a["at"] - a["last"])], ["hash", "around", "id", "at", "start", "stop"])
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for id_, text, spans in zip(b.column(0).to_pylist(), b.column(1).cast(pa.large_binary()).to_pylist(),
+                                        b.column(2).to_pylist()):
+                starts = sorted({i for x in spans for i in range(x["start"], min(x["stop"], len(text) - LONG) + 1)})
+                key = np.frombuffer(b"".join(xxhash.xxh3_128_digest(text[i:i + LONG]) for i in starts), np.int64)
+                yield pa.record_batch([pa.array(key[::2]), pa.array(key[1::2]), pa.array(np.full(len(starts), id_)),
+                                       pa.array(starts, pa.int64())], ["hash", "around", "id", "at"])
+
+    def later(found: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """The first of each kind, and all that stand elsewhere than the first of their kind."""
+        place = F.struct(*[c for c in found.columns if c not in ("hash", "around")])
+        first = stored(found.groupBy(F.col("hash").alias("_hash"), F.col("around").alias("_around"))
+                       .agg(F.min(place).alias("first"), F.max(place).alias("last")), name)
+        several = first.where(F.col("first") != F.col("last")).drop("last")
+        same = (F.col("hash") == F.col("_hash")) & (F.col("around") == F.col("_around"))
+        return first.select("first.*"), found.join(several, same).where(
+            (F.col("id") != F.col("first.id")) | (F.col("at") != F.col("first.at")))
+
+    found = stored(rows.mapInArrow(places, "hash long, around long, id long, at long, start long, stop long"),
+                   "frequent-anchors")
+    first, whole = later(found, "frequent-surroundings")
+    spans = first.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    texts = rows.join(spans, F.col("id") == F.col("_id")).select("id", "text", "spans")
+    _, single = later(stored(texts.mapInArrow(strings, "hash long, around long, id long, at long"),
+                             "frequent-strings"), "first-strings")
+    return whole.select("id", "start", "stop").unionByName(
+        single.select("id", F.col("at").alias("start"), F.col("at").alias("stop")))
+
+
+def _anchor_parts(rows: DataFrame, parts: int, frequent: np.ndarray) -> DataFrame:
+    """(part, anchors): anchors dealt out by their hash, many to a row, without ``frequent`` ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [_anchors(texts, ids) for ids, texts in _chunks(b)] or [np.empty(0, _ANCHOR)]
-            found = np.concatenate(found)
+            found = _anchors_of(b)
+            if len(frequent):
+                found = found[~np.isin(found["hash"], frequent)]
             part = (found["hash"] % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             found, cuts = found[order], np.searchsorted(part[order], np.arange(parts + 1))
@@ -188,7 +253,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.coalesce(F.col("id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(size * 2 // GRAM * _ANCHOR.itemsize // 2 // PART) + 1
-    marks = stored(_anchor_parts(rows, parts).groupBy("part").applyInArrow(
+    frequent = _frequent_anchors(rows)
+    marks = stored(_anchor_parts(rows, parts, frequent).groupBy("part").applyInArrow(
         _compare_anchors, "id long, hash long, at long, start long, stop long, edge boolean"), "repeated-anchors")
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,6 +272,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .mapInArrow(around, "hash long, id long, at long, start long, stop long, around binary")
             .withColumn("part", F.pmod("hash", F.lit(4 * parts))).groupBy("part")
             .applyInArrow(_compare_edges, "id long, start long, stop long"))
+    if len(frequent):
+        late = late.unionByName(_repeats_of_frequent(rows, frequent))
     spans = (marks.where(~F.col("edge")).select("id", "start", "stop").unionByName(late)
              .groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
