@@ -25,7 +25,6 @@ from voucherlens.llm.common import ALPHANUMERIC, packed, words_of
 from voucherlens.session import stored
 
 MOST_EXAMPLES = 20_000
-MOST_TERMS = 1_000
 #: A term this unevenly spread over toxic and clean examples is hardly so by chance,
 #: even the most uneven of a million terms.
 LEAST_CHI2 = 30.0
@@ -59,7 +58,7 @@ def telling_terms(examples: DataFrame) -> list[str]:
     rows = (examples.select("text", "label").mapInArrow(run, "term string, toxic long, every long")
             .groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("every").alias("df"))
             .where((F.col("df") >= 5) & (F.col("df") < n)).withColumn("chi2", chi2)
-            .where(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "term").limit(MOST_TERMS))
+            .where(F.col("chi2") >= LEAST_CHI2))
     return sorted(r.term for r in rows.collect())
 
 
