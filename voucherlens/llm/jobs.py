@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from voucherlens.llm.common import read_table
 from voucherlens.llm.decontamination import find_leaks
+from voucherlens.llm.fill_in_middle import fill_in_middle, original_text
 from voucherlens.llm.language_model import score_texts
 from voucherlens.llm.licenses import find_licenses
+from voucherlens.llm.minhash import minhash_duplicates
 from voucherlens.llm.mixing import mix_sources
 from voucherlens.llm.neighbours import nearest_neighbours
 from voucherlens.llm.quality import score_quality
@@ -77,3 +79,16 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a model of six sevenths of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return score_texts(read_table(spark, folder, "documents"), held_out)
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, half of them with the suffix first."""
+    cut = fill_in_middle(read_table(spark, folder, "documents"), seed=7, rate=100, spm_rate=50)
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(original_text("output", "form"), 256).alias("restored_sha256"))
+
+
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of those that share 85 percent of their five-word shingles."""
+    return minhash_duplicates(read_table(spark, folder, "documents"), shingle=5, percent=85)
