@@ -67,8 +67,8 @@ def copies():
 
 def test_minhash_groups_equal_all_pairs(spark, copies):
     expected = groups_by_all_pairs(copies)
-    # Lists of more than ten documents are compared in parts.
-    got = minhash_duplicates(doc_rows(spark, copies), block=10).collect()
+    # Groups of more than about ten documents are split over tasks.
+    got = minhash_duplicates(doc_rows(spark, copies), part=11_000).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected
     assert len({c for _, c, _ in expected.values()}) < len(copies) - 30
 

@@ -9,10 +9,11 @@ Such documents also collide within the rarest ``COORDINATES - LEAST_MATCHES + 1`
 either one, so only these are posted. The long lists of common values are never
 merged: whether a pair collides there too is read from the signatures.
 
-Pairs within a list are not all written down. First every document of a list is compared
-with one of them, its leader, which joins most groups of copies. Only documents of a
-list that are still in different groups are then compared with each other, in blocks of a
-bounded size.
+Pairs within a list are not written down. The list's first document is its leader; all lists
+of one leader are compared in one task, with their full sets, which gives only as many
+links as hold the linked documents together. Where that is too much for a task, the leader
+is compared with each document first, and only documents that are not linked with it are
+compared with the others, part by part.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ COORDINATES = 32
 LEAST_MATCHES = 16
 #: How common a value is gets counted by the first bits of its hash: a table of fixed size.
 COUNT_BITS = 16
-#: Documents of a list that are compared with as many others by one task.
-BLOCK = 4096
+#: What a task compares at once: shingles, with each document counting for as many more.
+PART, DOCUMENT = 4_000_000, 1000
 SEED = 11
 
 _random = np.random.default_rng(SEED)
@@ -123,115 +124,145 @@ def _posted(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "signature").mapInArrow(post, "value long, node long")
 
 
-def _alike_in_size(n: str, m: str, percent: int) -> F.Column:
-    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
-
-
-def _colliding(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) that are alike in size and collide in enough coordinates."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if len(b):
-                hits = (_matrix(b.column(2), np.uint8) == _matrix(b.column(3), np.uint8)).sum(axis=1)
-                yield b.select(["a", "b"]).filter(pa.array(hits >= LEAST_MATCHES))
-
-    def side(name: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(f"_{name}"), F.col("n").alias(f"n_{name}"),
-                            F.col("marks").alias(f"marks_{name}"))
-
-    return (pairs.join(side("a"), F.col("a") == F.col("_a")).join(side("b"), F.col("b") == F.col("_b"))
-            .where(_alike_in_size("n_a", "n_b", percent)).select("a", "b", "marks_a", "marks_b")
-            .mapInArrow(run, "a long, b long"))
-
-
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int,
-               percent: int) -> DataFrame:
-    """The (a, b) whose full sets have enough in common."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            sets = [shingle_set(t.as_py(), shingle).view(np.int64) for t in b.column(1)]
-            yield pa.record_batch([b.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
-
-    pairs = stored(pairs, "colliding-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("_node")).distinct()
-                    .join(nodes, F.col("_node") == F.col("node")).select("node", F.col("key").alias("_key")),
-                    "compared-texts")
-    # Texts with equal keys are equal; one of each is enough.
-    sets = stored(texts.join(wanted, F.col("key") == F.col("_key")).select("node", "text")
-                  .dropDuplicates(["node"]).mapInArrow(run, "node long, shingles array<long>"),
-                  "shingle-sets")
-
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(f"_{name}"), F.col("shingles").alias(f"set_{name}"))
-
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(side("a"), F.col("a") == F.col("_a")).join(side("b"), F.col("b") == F.col("_b"))
-            .where(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent).select("a", "b"))
-
-
-def _collisions_between_groups(group: np.ndarray, part: np.ndarray, marks: np.ndarray) -> tuple[list, list]:
-    """Positions (a, b) of rows in different groups that collide in enough coordinates.
-    Where rows of two parts are given, only pairs of both parts are compared."""
-    names, sizes = np.unique(group, return_counts=True)
-    largest, two_parts, place = names[sizes.argmax()], part.min() != part.max(), np.arange(len(group))
-    a, b = [], []
-    for i in np.flatnonzero(group != largest):
-        others = (group != group[i]) & ((group == largest) | (place > i))
-        if two_parts:
-            others &= part != part[i]
-        others = np.flatnonzero(others)
-        hits = others[(marks[others] == marks[i]).sum(axis=1) >= LEAST_MATCHES]
-        a += [i] * len(hits)
-        b += hits.tolist()
-    return a, b
-
-
-def _pairs_between_groups(lists: DataFrame, block: int) -> DataFrame:
-    """Colliding (a, b) of each list of (value, node, group, marks, size) that belong to
-    different groups. A list longer than ``block`` is cut into parts, and each two parts
-    are compared by themselves."""
-    parts = F.ceil(F.col("size") / block).cast("int")
-    mine = F.pmod(F.xxhash64("node"), parts).cast("int")
-    spread = (lists.select("value", "node", "group", "marks", mine.alias("part"),
-                           F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-              .select(F.xxhash64("value", F.least("part", "other"), F.greatest("part", "other")).alias("task"),
-                      "node", "group", "part", "marks"))
+class Differences:
+    """Tells how many elements are in only one of two sets, for one set and all others.
+
+    Two sets differ as much as their differences from any third set do. That third set
+    holds what most sets share, so that little is left to compare between copies."""
+
+    def __init__(self, values: np.ndarray, offsets: np.ndarray):
+        n = len(offsets) - 1
+        row = np.repeat(np.arange(n), np.diff(offsets))
+        element = np.unique(values, return_inverse=True)[1]
+        shared = np.bincount(element) * 2 > n
+        core, place, in_core = np.flatnonzero(shared), np.cumsum(shared) - 1, shared[element]
+        lacks = np.ones((n, len(core)), bool)
+        lacks[row[in_core], place[element[in_core]]] = False
+        lacking, lacked = np.nonzero(lacks)
+        row = np.concatenate([row[~in_core], lacking])
+        element = np.concatenate([element[~in_core], core[lacked]])
+        self.sizes = np.bincount(row, minlength=n)
+        self.elements = element[np.argsort(row, kind="stable")]
+        self.row_ends = np.cumsum(self.sizes)
+        self.rows = row[np.argsort(element, kind="stable")]
+        self.counts = np.bincount(element, minlength=len(shared))
+        self.starts = np.cumsum(self.counts) - self.counts
+
+    def of(self, i: int) -> np.ndarray:
+        mine = self.elements[self.row_ends[i] - self.sizes[i]:self.row_ends[i]]
+        counts = self.counts[mine]
+        ends = np.cumsum(counts)
+        at = np.repeat(self.starts[mine] - ends + counts, counts) + np.arange(counts.sum())
+        both = np.bincount(self.rows[at], minlength=len(self.sizes))
+        return self.sizes[i] + self.sizes - 2 * both
+
+
+def links_between(marks: np.ndarray, values: np.ndarray, offsets: np.ndarray, compared: np.ndarray,
+                  percent: int) -> list[tuple[int, int]]:
+    """Pairs of rows that hold together the rows whose sets have enough in common, directly
+    or through others. Each ``compared`` row is held against all rows."""
+    sizes, group, links, differences = np.diff(offsets), np.arange(len(marks)), [], None
+    for i in np.flatnonzero(compared):
+        others = np.flatnonzero(group != group[i])
+        others = others[(marks[others] == marks[i]).sum(axis=1) >= LEAST_MATCHES]
+        if len(others):
+            differences = differences or Differences(values, offsets)
+            both = (sizes[i] + sizes[others] - differences.of(i)[others]) // 2
+            near = others[both * 100 >= (sizes[i] + sizes[others] - both) * percent]
+            joined, first = np.unique(group[near], return_index=True)
+            links += [(i, j) for j in near[first]]
+            group[np.isin(group, joined)] = group[i]
+    return links
+
+
+def _links_within_tasks(rows: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of linked nodes of each task in (task, node, compared, marks, shingles)."""
+    def links(t: pa.Table) -> Iterator[pa.RecordBatch]:
+        t = t.combine_chunks()
+        task, node, compared = (t.column(i).to_numpy() for i in range(3))
+        marks, sets = _matrix(t.column(3).combine_chunks(), np.uint8), t.column(4).combine_chunks()
+        offsets, values = sets.offsets.to_numpy(), sets.values.to_numpy()
+        cuts, found = (np.flatnonzero(np.diff(task)) + 1).tolist(), []
+        for low, high in zip([0, *cuts], [*cuts, len(task)]):
+            ends = offsets[low:high + 1]
+            found += [(low + i, low + j) for i, j in links_between(
+                marks[low:high], values[ends[0]:ends[-1]], ends - ends[0], compared[low:high], percent)]
+        if found:
+            a, b = node[np.array(found)].T
+            yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(t: pa.Table) -> Iterator[pa.RecordBatch]:
-            task, node, group, part = (t.column(i).to_numpy() for i in range(4))
-            marks = _matrix(t.column(4).combine_chunks(), np.uint8)
-            cuts = np.flatnonzero(np.diff(task)) + 1
-            a, b = [], []
-            for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(task)]):
-                x, y = _collisions_between_groups(group[low:high], part[low:high], marks[low:high])
-                a += [low + i for i in x]
-                b += [low + i for i in y]
-            if a:
-                yield pa.record_batch([pa.array(np.minimum(node[a], node[b])),
-                                       pa.array(np.maximum(node[a], node[b]))], ["a", "b"])
-
         rest = None
         for batch in batches:
             t = pa.Table.from_batches([batch])
             t = t if rest is None else pa.concat_tables([rest, t])
             task = t.column(0).to_numpy()
             cut = int(np.searchsorted(task, task[-1])) if len(task) else 0
-            if cut:  # the last list may go on in the next batch
-                yield from pairs(t.slice(0, cut))
+            if cut:  # the last task's rows may go on in the next batch
+                yield from links(t.slice(0, cut))
             rest = t.slice(cut)
         if rest is not None and len(rest):
-            yield from pairs(rest)
+            yield from links(rest)
 
-    return spread.repartition("task").sortWithinPartitions("task").mapInArrow(run, "a long, b long").distinct()
+    return (rows.select("task", "node", "compared", "marks", "shingles").repartition("task")
+            .sortWithinPartitions("task").mapInArrow(run, "a long, b long"))
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    return (connected_components(links.sparkSession, links, "a", "b")
-            .select(F.col("node").alias("_member"), F.col("component").alias("group")))
-
+def _shingle_sets(texts: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
+    """(node, n, marks, shingles) of ``nodes``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            sets = [shingle_set(t.as_py(), shingle).view(np.int64) for t in b.column(3)]
+            yield pa.record_batch([*b.columns[:3], pa.array(sets, pa.list_(pa.int64()))],
+                                  ["node", "n", "marks", "shingles"])
 
-def minhash_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 85, block: int = BLOCK,
+    wanted = nodes.select(F.col("key").alias("_key"), "node", "n", "marks")
+    # Texts with equal keys are equal; one of each is enough.
+    return (texts.join(wanted, F.col("key") == F.col("_key")).select("node", "n", "marks", "text")
+            .dropDuplicates(["node"]).mapInArrow(run, "node long, n long, marks binary, shingles array<long>"))
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int, part: int) -> DataFrame:
+    """(a, b): links that connect all nodes with enough in common that have a leader in
+    common, given the (leader, node) of all, leaders included."""
+    def parts(of: F.Column) -> F.Column:
+        return F.ceil(F.sum(of) / part).cast("int")
+
+    weighed = members.join(sets.select(F.col("node").alias("_node"), "n"), F.col("node") == F.col("_node"))
+    weight = F.col("n") + DOCUMENT
+    large = stored(weighed.groupBy(F.col("leader").alias("_leader")).agg(parts(weight).alias("parts"))
+                   .where(F.col("parts") > 1), "large-groups")
+    of_large = F.col("leader") == F.col("_leader")
+    whole = members.join(large, of_large, "left_anti").select(
+        F.col("leader").alias("task"), F.col("node").alias("_member"), F.lit(True).alias("compared"))
+
+    mine = sets.select(F.col("node").alias("_node"), "n", F.col("shingles").alias("mine"))
+    leading = sets.select(F.col("node").alias("_first"), F.col("shingles").alias("first"))
+    both = F.size(F.array_intersect("mine", "first"))
+    split = stored(balanced_join(members.join(large, of_large), leading, "leader", "_first", "inner")
+                   .join(mine, F.col("node") == F.col("_node"))
+                   .select("leader", "node", "n", "parts",
+                           (both * 100 >= (F.size("mine") + F.size("first") - both) * percent).alias("linked")),
+                   "split-groups")
+    apart = stored(split.where(~F.col("linked")).groupBy(F.col("leader").alias("_leader"))
+                   .agg(parts(weight).alias("open_parts")), "open-parts")
+    dealt = split.join(apart, of_large)
+
+    def deal(rows: DataFrame, own: str, other: str, compared: bool) -> DataFrame:
+        """Each row to its own part of one kind, together with every part of the other kind."""
+        row = F.pmod(F.xxhash64("node"), own).alias("own")
+        rows = rows.select("leader", "node", row, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("other"))
+        order = ("own", "other") if compared else ("other", "own")
+        return rows.select(F.xxhash64("leader", *[F.col(c).cast("long") for c in order]).alias("task"),
+                           F.col("node").alias("_member"), F.lit(compared).alias("compared"))
+
+    rows = (whole.unionByName(deal(dealt.where(~F.col("linked")), "open_parts", "parts", True))
+            .unionByName(deal(dealt, "parts", "open_parts", False)))
+    found = _links_within_tasks(rows.join(sets, F.col("_member") == F.col("node")), percent)
+    return found.unionByName(split.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b")))
+
+
+def minhash_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 85, part: int = PART,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every row.
 
@@ -257,33 +288,15 @@ def minhash_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 85, blo
                    .mapInArrow(marks, "key string, id long, n long, signature binary, marks binary")
                    .withColumn("node", F.monotonically_increasing_id()), "minhash-nodes")
     posted = stored(_posted(nodes), "minhash-postings")
-    # The leader is any document of the list, but not the same one for all lists.
     leaders = stored(posted.groupBy(F.col("value").alias("_value"))
-                     .agg(F.min(F.col("node").bitwiseXOR(F.col("value"))).alias("least"),
-                          F.count(F.lit(1)).alias("size"))
-                     .where(F.col("size") > 1)
-                     .select("_value", F.col("least").bitwiseXOR(F.col("_value")).alias("leader"), "size"),
-                     "list-leaders")
-    lists = stored(balanced_join(posted, leaders, "value", "_value", "inner")
-                   .where(F.col("node") != F.col("leader")).select("value", "node", "leader", "size"),
-                   "shared-lists")
-    pairs = lists.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-    links = stored(_confirmed(_colliding(pairs, nodes, percent), nodes, texts, shingle, percent), "links")
-    groups = stored(_groups(links), "minhash-groups")
-
-    grouped = (lists.where(F.col("size") > 2).join(groups, F.col("node") == F.col("_member"), "left")
-               .select("value", "node", "size", F.coalesce("group", "node").alias("group")))
-    grouped = stored(grouped, "grouped-lists")
-    open_lists = stored(grouped.groupBy(F.col("value").alias("_value"))
-                        .agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                        .where(F.col("low") != F.col("high")).select("_value"), "open-lists")
-    still_open = (balanced_join(grouped, open_lists, "value", "_value", "inner")
-                  .join(nodes.select(F.col("node").alias("_node"), "marks"), F.col("node") == F.col("_node"))
-                  .select("value", "node", "group", "marks", "size"))
-    more_pairs = _colliding(_pairs_between_groups(still_open, block), nodes, percent)
-    more = stored(_confirmed(more_pairs, nodes, texts, shingle, percent), "links")
-    if not more.isEmpty():
-        groups = stored(_groups(links.unionByName(more)), "minhash-groups")
+                     .agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("size"))
+                     .where(F.col("size") > 1).select("_value", "leader"), "list-leaders")
+    members = stored(balanced_join(posted, leaders, "value", "_value", "inner").select("leader", "node").distinct(),
+                     "list-members")
+    listed = members.select(F.col("node").alias("_listed")).distinct()
+    sets = stored(_shingle_sets(texts, nodes.join(listed, F.col("node") == F.col("_listed")), shingle), "shingle-sets")
+    groups = stored(connected_components(docs.sparkSession, _links(members, sets, percent, part), "a", "b")
+                    .select(F.col("node").alias("_member"), F.col("component").alias("group")), "minhash-groups")
 
     # Nodes were numbered in no order: a group is named by its smallest document id.
     grouped_texts = stored(nodes.join(groups, F.col("node") == F.col("_member"), "left")
