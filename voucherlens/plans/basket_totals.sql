@@ -1,28 +1 @@
--- basket_totals: stated directly in SQL (DuckDB dialect) over the raw tables, registered as
--- views under their names. Strict ISO dates; trimming removes Unicode white space.
-WITH
-stg_branch AS (SELECT store_code, brand, store_name, store_type FROM branch),
-stg_bucket_sales AS (SELECT transaction_id, sales_before_discount, product_cogs FROM bucket_sales),
-stg_customer AS (SELECT customer_history_id, customer_id, account_status, consent, CASE WHEN regexp_full_match(consent_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(consent_date, '%Y-%m-%d') AS DATE) END AS consent_date FROM customer_history),
-stg_promocode_discount AS (SELECT store_code, ref_no, promotion_code_discount FROM promocode_discount),
-stg_voucher AS (SELECT cart_id, voucher_code, CASE WHEN regexp_full_match(voucher_use_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(voucher_use_date, '%Y-%m-%d') AS DATE) END AS voucher_use_date FROM voucher_code),
-stg_voucher_history AS (SELECT voucher_id, voucher_name, promotion_name_en FROM voucher_history),
-stg_voucher_redemption AS (SELECT CASE WHEN regexp_full_match(payment_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(payment_date, '%Y-%m-%d') AS DATE) END AS payment_date, cart_id, customer_number, customer_id, voucher_id, point_cost, CASE WHEN regexp_full_match(date_create, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(date_create, '%Y-%m-%d') AS DATE) END AS date_create FROM voucher_redemption),
-stg_voucher_sales AS (SELECT transaction_id, customer_id, CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(transaction_date, '%Y-%m-%d') AS DATE) END AS transaction_date, store_code, ref_no, sales_after_discount, qty, voucher_code, voucher_discount FROM voucher_sales),
-receipt_promo AS (
-    SELECT store_code, ref_no, CAST(SUM(promotion_code_discount) AS DECIMAL(18,4)) AS total_promo_discount
-    FROM stg_promocode_discount GROUP BY store_code, ref_no),
-sales_promo AS (
-    SELECT s.*, CAST(COALESCE(p.total_promo_discount, 0) AS DECIMAL(18,4)) AS promotion_code_discount
-    FROM stg_voucher_sales s
-    LEFT JOIN receipt_promo p ON p.store_code = s.store_code AND p.ref_no = s.ref_no),
-baskets AS (
-    SELECT transaction_id, CAST(SUM(sales_before_discount) AS DECIMAL(18,4)) AS bucket_sales_before_discount,
-           CAST(SUM(product_cogs) AS DECIMAL(18,4)) AS bucket_product_cogs
-    FROM stg_bucket_sales GROUP BY transaction_id),
-ranked_profiles AS (
-    SELECT *, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY customer_history_id DESC) AS INTEGER) AS version_rank
-    FROM stg_customer),
-latest_profiles AS (
-    SELECT customer_history_id, customer_id, account_status, consent, consent_date FROM ranked_profiles WHERE version_rank = 1)
 SELECT * FROM baskets

@@ -1,6 +1,4 @@
--- gifting_network_components: stated directly in SQL (DuckDB dialect) over the raw tables, registered as
--- views under their names. Strict ISO dates; trimming removes Unicode white space.
-WITH RECURSIVE
+, 
 pairs AS (
     SELECT DISTINCT r.customer_id AS a, s.customer_id AS b
     FROM voucher_redemption r

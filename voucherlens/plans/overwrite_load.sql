@@ -1,3 +1 @@
--- overwrite_load: stated directly in SQL (DuckDB dialect) over the raw tables, registered as
--- views under their names. Strict ISO dates; trimming removes Unicode white space.
 SELECT voucher_id, voucher_name, promotion_name_en FROM voucher_history

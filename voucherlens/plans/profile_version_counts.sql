@@ -1,3 +1 @@
--- profile_version_counts: stated directly in SQL (DuckDB dialect) over the raw tables, registered as
--- views under their names. Strict ISO dates; trimming removes Unicode white space.
 SELECT versions, COUNT(*) AS members FROM (SELECT customer_id, COUNT(*) AS versions FROM customer_history GROUP BY customer_id) GROUP BY versions

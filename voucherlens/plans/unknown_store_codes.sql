@@ -1,3 +1 @@
--- unknown_store_codes: stated directly in SQL (DuckDB dialect) over the raw tables, registered as
--- views under their names. Strict ISO dates; trimming removes Unicode white space.
 SELECT store_code, COUNT(*) AS sale_rows FROM voucher_sales s WHERE NOT EXISTS (SELECT 1 FROM branch b WHERE b.store_code = s.store_code) GROUP BY store_code

@@ -1,3 +1 @@
--- unknown_voucher_ids: stated directly in SQL (DuckDB dialect) over the raw tables, registered as
--- views under their names. Strict ISO dates; trimming removes Unicode white space.
 SELECT voucher_id, COUNT(*) AS redemptions FROM voucher_redemption r WHERE voucher_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM voucher_history h WHERE h.voucher_id = r.voucher_id) GROUP BY voucher_id

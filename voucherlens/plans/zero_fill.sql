@@ -1,3 +1 @@
--- zero_fill: stated directly in SQL (DuckDB dialect) over the raw tables, registered as
--- views under their names. Strict ISO dates; trimming removes Unicode white space.
 SELECT transaction_id, COALESCE(sales_before_discount, 0) AS sales_before_discount, COALESCE(product_cogs, 0) AS product_cogs FROM bucket_sales
