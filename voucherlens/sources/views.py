@@ -25,13 +25,8 @@ def publish_views(spark: SparkSession, staged: Staged, fact: DataFrame) -> list[
 def publish_stored_view(spark: SparkSession, name: str, df: DataFrame, location_root: str,
                         database: str | None = None) -> DataFrame:
     """Store ``df`` and publish it as a catalog view, which later sessions can read.
-
-    A catalog view can only name tables, so the rows are loaded into ``<name>_rows``
-    first. Returns the rows as stored."""
-    view = f"{database}.{name}" if database else name
-    rows = overwrite_load(spark, df, f"{view}_rows", location_root)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {view}_rows")
-    return rows
+    Returns the rows as stored."""
+    return overwrite_load(spark, df, f"{database}.{name}" if database else name, location_root)
 
 
 def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
