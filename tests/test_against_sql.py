@@ -68,6 +68,8 @@ JOBS = {
     "profile_version_counts": audits.profile_version_counts,
     "multi_voucher_purchases": audits.multi_voucher_purchases,
     "late_redemption_audit": audits.late_redemption_audit,
+    "repeated_redemption_causes": audits.repeated_redemption_causes,
+    "member_campaign_scores": reports.member_campaign_scores,
     "store_daily_voucher_sales": reports.store_daily_voucher_sales,
     "voucher_points_return": reports.voucher_points_return,
     "monthly_voucher_kpis": reports.monthly_voucher_kpis,
@@ -100,6 +102,14 @@ def test_job_matches_sql_odd(spark, odd, name):
     assert_matches_sql(JOBS[name](spark, odd), reference_sql(name), odd)
 
 
+@pytest.mark.parametrize("folder", ["sf_mid", "odd"])
+def test_reconciliation_matches_sql(spark, request, folder):
+    """Sums of unrounded doubles, so the last digits may differ."""
+    name, path = "store_daily_allocation_reconciliation", request.getfixturevalue(folder)
+    assert_same_rows(spark_rows(reports.store_daily_allocation_reconciliation(spark, path)),
+                     duck_query(reference_sql(name), path), tol=1e-6)
+
+
 def test_delivery_order(spark, sf_mid):
     """Ordered by redeem_date (NULLs first) then redeem_order_id (NULLs first)."""
     df = mart.sort_by_redeem_date(spark, sf_mid)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voucherlens.jobs.common import raw
-from voucherlens.plans import audits
+from voucherlens.jobs.common import raw, staged
+from voucherlens.plans import audits, causes
 
 
 def raw_date_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +50,7 @@ def multi_voucher_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_redemption_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.late_redemption_audit(raw(spark, folder))
+
+
+def repeated_redemption_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.repeated_redemption_causes(staged(spark, folder))

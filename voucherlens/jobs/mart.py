@@ -45,7 +45,7 @@ def star_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def equality_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return mart.current_profiles_by_rank(staged(spark, folder).stg_customer)
+    return mart.current_profiles(staged(spark, folder).stg_customer)
 
 
 def join_sales_promo(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voucherlens.jobs.common import raw, staged
-from voucherlens.plans import baskets, reports
+from voucherlens.plans import baskets, campaigns, reconciliation, reports
 from voucherlens.plans.mart import build_fact, fact_rows, project_fact
 
 
@@ -85,3 +85,11 @@ def voucher_points_return(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_value_by_vouchers(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.basket_value_by_vouchers(raw(spark, folder))
+
+
+def member_campaign_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.member_campaign_scores(staged(spark, folder))
+
+
+def store_daily_allocation_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.store_daily_allocation_reconciliation(raw(spark, folder))

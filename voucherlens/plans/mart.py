@@ -37,6 +37,7 @@ from voucherlens.operators.joins import broadcast_if_small
 from voucherlens.operators.latest import latest_record, version_rank
 from voucherlens.operators.skew import balanced_join
 from voucherlens.plans.staging import Staged, stage
+from voucherlens.session import stored
 from voucherlens.sources.tables import RawTables
 
 FACT_COLUMNS = (
@@ -95,10 +96,9 @@ def ranked_profiles(stg_customer: DataFrame) -> DataFrame:
     return version_rank(stg_customer, ["customer_id"], "customer_history_id", "version_rank")
 
 
-def current_profiles_by_rank(stg_customer: DataFrame) -> DataFrame:
-    """Ranked versions filtered to rank 1, rank column dropped."""
-    ranked = ranked_profiles(stg_customer)
-    return ranked.where(F.col("version_rank") == 1).drop("version_rank")
+def current_profiles(stg_customer: DataFrame) -> DataFrame:
+    """The profile versions whose rank is 1, found without ranking the others."""
+    return latest_record(stg_customer, ["customer_id"], "customer_history_id").select(*stg_customer.columns)
 
 
 def _sale_side(st: Staged, with_lookups: bool) -> DataFrame:
@@ -110,6 +110,7 @@ def _sale_side(st: Staged, with_lookups: bool) -> DataFrame:
         F.col("customer_id").alias("s_customer_id"),
         F.col("transaction_date").alias("s_transaction_date"),
         F.col("store_code").alias("s_store_code"),
+        F.col("ref_no").alias("s_ref_no"),
         F.col("sales_after_discount").alias("s_sales_after_discount"),
         F.col("qty").alias("s_qty"),
         F.col("voucher_code").alias("s_voucher_code"),
@@ -192,9 +193,10 @@ def fact_rows(st: Staged, with_lookups: bool = True, with_profiles: bool = True,
     rows. ``null_group_total`` replaces the computed total
     of the NULL-id group (used when only part of the fact is rebuilt).
     """
-    sales = _sale_side(st, with_lookups).withColumn(
-        "weight", total_discount("s_voucher_discount", "s_promotion_code_discount"))
-    totals = _purchase_totals(st, sales, with_lookups)
+    # Both are read several times below; stored, each raw table is read and joined once.
+    sales = stored(_sale_side(st, with_lookups).withColumn(
+        "weight", total_discount("s_voucher_discount", "s_promotion_code_discount")), "fact-sales")
+    totals = stored(_purchase_totals(st, sales, with_lookups), "purchase-totals")
     sales = sales.join(totals, F.col("s_transaction_id").eqNullSafe(F.col("t_transaction_id")),
                        "left").drop("t_transaction_id")
     # Rows with no sale share the NULL-id group with sale rows that have no id;
@@ -225,6 +227,13 @@ def _allocated(amount: F.Column) -> F.Column:
     return round_money(_share() * amount.cast("double"))
 
 
+def exact_allocated_net() -> F.Column:
+    """A fact row's part of its purchase's net sales before it is rounded to cents. A
+    decimal, so that sums don't depend on the order of rows."""
+    net = F.coalesce(F.col("s_sales_after_discount"), F.lit(0).cast(MONEY_TYPE))
+    return (_share() * net.cast("double")).cast("decimal(28,12)")
+
+
 def project_fact(rows: DataFrame, keep_sale_id: bool = False) -> DataFrame:
     """Name and order the 32 fact columns; ``keep_sale_id`` appends the sale's
     untrimmed transaction id as ``sale_transaction_id``."""
