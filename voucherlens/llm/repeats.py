@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +35,11 @@ from voucherlens.session import stored
 LONG, GRAM = 100, 32
 REACH = LONG - GRAM  # an anchor lies at most this far into its string
 WIDE = REACH + LONG
-#: Bytes of text hashed at once, and of anchors compared by one task.
-CHUNK, PART = 1 << 22, 48 << 20
+#: Bytes of text hashed at once, which takes some 80 times as much memory, and of anchors
+#: compared by one task.
+CHUNK, PART = 1 << 19, 48 << 20
 #: Anchors that occur more often are compared by hashes; one in so many texts is looked at to find them.
 FREQUENT, SAMPLED = 50_000, 64
-NO_ID = -2 ** 63
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
@@ -88,16 +89,35 @@ def _anchors(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def _chunks(b: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    ids, texts = b.column(0).to_numpy(), b.column(1).cast(pa.large_binary()).to_pylist()
-    part = np.cumsum([len(t) for t in texts]) // CHUNK if texts else np.empty(0)
-    for p in np.unique(part):
-        own = np.flatnonzero(part == p)
-        yield ids[own], [texts[i] for i in own]
+def _anchors_of_long(text: bytes, id_: int) -> Iterator[np.ndarray]:
+    """The anchors of a text, piece by piece. A piece also sees what its strings and the
+    surroundings of their anchors need of its neighbours."""
+    for start in range(0, len(text), CHUNK):
+        stop, seen = start + CHUNK, max(0, start - REACH)
+        found = _anchors([text[seen:stop + WIDE]], np.array([id_]))
+        found["at"] += seen
+        first = np.maximum(found["at"] - found["first"], start)
+        last = np.minimum(found["at"] - found["last"], stop - 1)
+        own = first <= last
+        found["first"], found["last"] = found["at"] - first, found["at"] - last
+        yield found[own]
 
 
 def _anchors_of(b: pa.RecordBatch) -> np.ndarray:
-    return np.concatenate([np.empty(0, _ANCHOR), *[_anchors(texts, ids) for ids, texts in _chunks(b)]])
+    ids, sizes = b.column(0).to_numpy(), pc.binary_length(b.column(1)).to_numpy()
+    texts, found = b.column(1).cast(pa.large_binary()), [np.empty(0, _ANCHOR)]
+    long = sizes > CHUNK
+    part = np.cumsum(np.where(long, 0, sizes)) // CHUNK
+    for p in np.unique(part):
+        own = np.flatnonzero((part == p) & ~long)
+        found.append(_anchors([texts[i].as_py() for i in own], ids[own]))
+    for i in np.flatnonzero(long):
+        found += _anchors_of_long(texts[i].as_py(), ids[i])
+    a = np.concatenate(found)
+    # Strings on either side of a cut may have one anchor.
+    split = np.flatnonzero((a["id"][1:] == a["id"][:-1]) & (a["at"][1:] == a["at"][:-1]) & (a["hash"][1:] == a["hash"][:-1]))
+    a["last"][split] = np.minimum(a["last"][split], a["last"][split + 1])
+    return np.delete(a, split + 1)
 
 
 def _frequent_anchors(rows: DataFrame) -> np.ndarray:
@@ -243,14 +263,33 @@ def _surroundings(id_: int, text: bytes, edges: list) -> list[tuple]:
     return [(e["hash"], id_, e["at"], e["start"], e["stop"], padded[e["at"]:e["at"] + WIDE]) for e in edges]
 
 
+def _without(text: bytes, spans: pa.ListScalar) -> tuple[int, int, int, bytes]:
+    """The text's size, how many bytes and runs of them go, and the rest, given from where
+    to where strings start that repeat earlier ones."""
+    if not spans.is_valid:
+        return len(text), 0, 0, text
+    start, stop = (f.to_numpy() for f in spans.values.flatten())
+    order = np.argsort(start, kind="stable")
+    start, stop = np.minimum(start[order], len(text)), np.minimum(stop[order] + LONG, len(text))
+    stop = np.maximum.accumulate(stop)
+    begins = np.append(True, start[1:] > stop[:-1])
+    start, stop = start[begins], stop[np.append(begins[1:], True)]
+    start, stop = start[start < stop], stop[start < stop]
+    view = memoryview(text)
+    kept = b"".join(view[a:b] for a, b in zip([0, *stop.tolist()], [*start.tolist(), len(text)]))
+    return len(text), int((stop - start).sum()), len(start), kept
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) of every row: ``kept`` is the text's
     UTF-8 bytes without those that a string of LONG bytes repeats from earlier.
 
-    NULL text counts as empty. Rows that share an id are taken for the same document;
-    a NULL id comes before all others."""
-    rows = packed(docs, id_col, text_col).select(
-        F.coalesce(F.col("id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
+    NULL text counts as empty. Rows that share an id are taken for the same document.
+    Rows without an id come before all others, in an order that follows from their texts;
+    each text of theirs is a document of its own."""
+    key = F.coalesce(F.col("id").cast("long"), F.lit(-2 ** 63) + F.shiftrightunsigned(F.xxhash64("text"), 2))
+    given = packed(docs, id_col, text_col).select(F.col("id").cast("long").alias("doc_id"), key.alias("id"), "text")
+    rows = given.select("id", "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(size * 2 // GRAM * _ANCHOR.itemsize // 2 // PART) + 1
     frequent = _frequent_anchors(rows)
@@ -279,22 +318,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            out = []
-            for text, spans_ in zip(b.column(1).cast(pa.large_binary()).to_pylist(), b.column(2)):
-                gone = np.zeros(len(text) + 1, np.int32)
-                if spans_.is_valid:
-                    start, stop = (f.to_numpy() for f in spans_.values.flatten())
-                    np.add.at(gone, np.minimum(start, len(text)), 1)
-                    np.add.at(gone, np.minimum(stop + LONG, len(text)), -1)
-                gone = np.cumsum(gone[:-1]) > 0
-                out.append((len(text), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()),
-                            np.frombuffer(text, np.uint8)[~gone].tobytes() if gone.any() else text))
+            out = [_without(t.as_py(), spans_) for t, spans_ in zip(b.column(1).cast(pa.large_binary()), b.column(2))]
             columns = list(zip(*out)) or [()] * 4
             yield pa.record_batch([b.column(0), *[pa.array(c, pa.int64()) for c in columns[:3]],
                                    pa.array(columns[3], pa.binary())],
                                   ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (rows.join(stored(spans, "repeated-spans"), F.col("id") == F.col("_id"), "left")
-            .select("id", "text", "spans")
-            .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
+    return (given.join(stored(spans, "repeated-spans"), F.col("id") == F.col("_id"), "left")
+            .select("doc_id", "text", "spans")
+            .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
