@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,11 @@ def packed(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
                      F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
 
 
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A number for each row by its id and text, for rows that may lack or share an id."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col))
+
+
 def byte_table(separators: str = "") -> np.ndarray:
     """What each byte of a text becomes: A-Z in lower case, ``separators`` a space."""
     table = np.arange(256, dtype=np.uint8)

@@ -73,9 +73,12 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None,
                 copy_col: str | None = None) -> DataFrame:
     """The documents repeated to the target weights, in a random global order.
 
-    All columns are kept; ``copy_col`` adds the number of the copy, from 1. Equal
+    All columns are kept; ``copy_col`` adds the number of the copy, from 1, with
+    underscores behind its name as long as the input has a column of that name. Equal
     rows draw equal counts. A document with a NULL id or text draws by what else
     it holds. An empty table gives an empty mix."""
+    while copy_col and copy_col.lower() in map(str.lower, docs.columns):
+        copy_col += "_"
     rates = repetition_rates(docs, weights, total, source_col)
     rates = broadcast_if_small(stored(rates, "source-rates"))
     rows = (packed(docs, id_col, text_col)
@@ -94,5 +97,5 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None,
               .withColumn("place", F.xxhash64(F.lit(seed + 1), "key", "copy")))
     # Each copy goes to a random partition and to a random place within it.
     mixed = copies.repartition("place").sortWithinPartitions("place", "copy")
-    out = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != copy_col]
+    out = [F.col(f"row.`{c}`").alias(c) for c in docs.columns]
     return mixed.select(*out, *([F.col("copy").alias(copy_col)] if copy_col else []))

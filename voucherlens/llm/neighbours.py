@@ -33,6 +33,8 @@ TABLES, HASHES, WIDTH, SEED = 4, 6, 1.5, 11
 #: Queries that are sent to the tasks at once; more take more passes over the vectors.
 QUERIES_AT_ONCE = 4_096
 SAMPLE, RECALL = 64, 0.97
+#: Cosines that agree in so many digits are equal: the rest is rounding.
+DIGITS, SAME = 12, 1e-11
 
 
 def perturbations(hashes: int, probes: int) -> list[tuple[int, ...]]:
@@ -113,20 +115,24 @@ def _nearest(entries: DataFrame, ids: np.ndarray, wanted: np.ndarray, k: int, pr
             cosine = unit @ near.T
             if probes is not None:
                 cosine[visit == never] = -np.inf
-            # A few more than asked for, as the product rounds by place; the rest is exact.
-            take = min(k + 4, len(rows))
-            best = np.argpartition(-cosine, take - 1, axis=1)[:, :take]
-            q, e = np.repeat(np.arange(len(ids)), take), best.ravel()
-            found = np.isfinite(cosine[q, e])
-            q, e = q[found], e[found]
+            # All that could be among the k + 1 nearest: the product rounds by place, and any
+            # number may be equally near. One of them may be the query itself.
+            last = min(k + 1, len(rows))
+            mark = -np.partition(-cosine, last - 1, axis=1)[:, last - 1:last]
+            q, e = np.nonzero((cosine >= mark - SAME) & np.isfinite(cosine))
             score = (wanted[q] * rows[e]).sum(axis=1) / np.sqrt(
                 (wanted[q] ** 2).sum(axis=1) * (rows[e] ** 2).sum(axis=1))
+            smallest = b.column(1).flatten().to_numpy()[b.column(1).offsets.to_numpy()[:-1] - b.column(1).offsets[0].as_py()]
+            order = np.lexsort((smallest[e], -score.round(DIGITS), q))
+            q, e, score = q[order], e[order], score[order]
+            place = np.arange(len(q)) - np.searchsorted(q, q)
+            q, e, score = (x[place <= k] for x in (q, e, score))
             yield pa.record_batch([pa.array(ids[q]), b.column(1).take(pa.array(e)), pa.array(score),
                                    pa.array(visit[q, e].astype(np.int64))], ["query_id", "ids", "score", "visit"])
 
     found = entries.select("vector", "ids").mapInArrow(
         run, "query_id long, ids array<long>, score double, visit long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DIGITS)), "vec_id")
     return (found.select("query_id", "score", "visit", F.explode("ids").alias("vec_id"))
             .where(F.col("vec_id") != F.col("query_id"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voucherlens.llm.common import ALPHANUMERIC, packed, words_of
+from voucherlens.llm.common import ALPHANUMERIC, packed, row_key, words_of
 from voucherlens.session import stored
 
 MOST_EXAMPLES = 20_000
@@ -30,6 +30,8 @@ MOST_EXAMPLES = 20_000
 LEAST_CHI2 = 30.0
 NEIGHBOURS = 15
 BLOCK = 64
+#: Cosines and scores that agree in so many digits are equal: the rest is rounding.
+DIGITS, SAME = 12, 1e-11
 
 
 def telling_terms(examples: DataFrame) -> list[str]:
@@ -111,18 +113,21 @@ class BlockMaxIndex:
         np.maximum.at(self.largest, (term, example // BLOCK), weight)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of largest cosine above zero, and their cosines; of equal
-        ones, those with the smallest number."""
+        """The k examples of largest cosine above zero, all that are as near as the last of
+        them, and their cosines."""
         bound = weights @ self.largest[terms]
         # The most promising blocks set the mark that any other block must be able to reach.
         first = bound >= np.partition(bound, -min(4, len(bound)))[-min(4, len(bound))]
         found, cosine = self._scored(terms, weights, first & (bound > 0))
-        mark = np.partition(cosine, -k)[-k] if len(cosine) >= k else 0
+        mark = np.partition(cosine, -k)[-k] - SAME if len(cosine) >= k else 0
         more = ~first & (bound >= mark) & (bound > 0)
         if more.any():
             also, cosines = self._scored(terms, weights, more)
             found, cosine = np.concatenate([found, also]), np.concatenate([cosine, cosines])
-        best = np.lexsort((found, -cosine))[:k]
+        if len(cosine) > k:
+            near = cosine >= np.partition(cosine, -k)[-k] - SAME
+            found, cosine = found[near], cosine[near]
+        best = np.lexsort((found, -cosine.round(DIGITS)))
         return found[best], cosine[best]
 
     def _scored(self, terms, weights, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +157,7 @@ class NearestVotes:
         # Texts without any telling term are as toxic as such examples are.
         self.without = float((label[empty].sum() + self.average) / (empty.sum() + 1))
         # Examples with the same leading terms share blocks, which keeps the bounds tight.
-        held = sorted((e for e in examples if e.terms), key=lambda e: (list(e.terms), e.id))
+        held = sorted((e for e in examples if e.terms), key=lambda e: (list(e.terms), list(e.counts), e.label, e.id))
         vectors = [_vector(e.terms, e.counts, idf) for e in held]
         self.ids = np.array([e.id for e in held], dtype=np.int64)
         self.label = np.array([e.label for e in held], dtype=float)
@@ -177,13 +182,14 @@ class NearestVotes:
             return self.without, []
         found, cosine = self.index.nearest(*_vector(terms, counts, self.idf), NEIGHBOURS)
         score = (cosine @ self.label[found] + self.pull * self.average) / (cosine.sum() + self.pull)
-        return float(np.clip(score, 0, 1)), self.ids[found].tolist()
+        return round(float(np.clip(score, 0, 1)), DIGITS), self.ids[found[:NEIGHBOURS]].tolist()
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", most_examples: int = MOST_EXAMPLES) -> DataFrame:
     """(doc_id, score, evidence) of every row: how likely its text is toxic, from 0 to
-    1, and the ids of the examples that say so, nearest first.
+    1, and the ids of the examples that say so, nearest first. Examples that are as near
+    as the last one asked for have a vote too, so that no score depends on ids.
 
     Learns from up to ``most_examples`` rows of ``labels`` that have a label and an
     id found in ``docs``, chosen by a hash of the id. NULL and empty texts, and
@@ -220,8 +226,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5, id_col: str = "doc_id",
                text_col: str = "text", label_col: str = "toxic") -> DataFrame:
-    """The documents whose text scores below ``least``. Rows without an id stay."""
-    scores = score_toxicity(docs, labels, id_col, text_col, label_col)
+    """The documents whose text scores below ``least``. Each row is judged by its own text,
+    whether it has an id, shares it or not."""
+    key = row_key(id_col, text_col)
+    keyed = docs.select(key.alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    known = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("label"))
+             .join(keyed.select("key", "id"), F.col("_id") == F.col("id")).select("key", "label"))
+    scores = score_toxicity(keyed, known, "key", "text", "label")
     gone = stored(scores.where(F.col("score") >= least).select(F.col("doc_id").alias("_gone")).distinct(),
                   "toxic-documents")
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    return docs.join(gone, key == F.col("_gone"), "left_anti")
