@@ -44,7 +44,7 @@ FREQUENT, SAMPLED = 50_000, 64
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
 _BYTES = np.random.default_rng(3).integers(0, 2 ** 64, 256, dtype=np.uint64)
-_ANCHOR = np.dtype([("hash", "u8"), ("around", "u8"), ("id", "i8"), ("at", "i8"), ("first", "u1"), ("last", "u1")])
+_ANCHOR = np.dtype([("hash", "u8"), ("around", "u8"), ("id", "i8"), ("at", "u4"), ("first", "u1"), ("last", "u1")])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -139,9 +139,10 @@ def _repeats_of_frequent(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
         for b in batches:
             a = _anchors_of(b)
             a = a[np.isin(a["hash"], frequent)]
+            at = a["at"].astype(np.int64)
             yield pa.record_batch([pa.array(x) for x in (
-                a["hash"].view(np.int64), a["around"].view(np.int64), a["id"], a["at"], a["at"] - a["first"],
-                a["at"] - a["last"])], ["hash", "around", "id", "at", "start", "stop"])
+                a["hash"].view(np.int64), a["around"].view(np.int64), a["id"], at, at - a["first"],
+                at - a["last"])], ["hash", "around", "id", "at", "start", "stop"])
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -152,11 +153,13 @@ def _repeats_of_frequent(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
                 yield pa.record_batch([pa.array(key[::2]), pa.array(key[1::2]), pa.array(np.full(len(starts), id_)),
                                        pa.array(starts, pa.int64())], ["hash", "around", "id", "at"])
 
-    def later(found: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        """The first of each kind, and all that stand elsewhere than the first of their kind."""
+    def later(found: DataFrame, name: str, least: int = 1) -> tuple[DataFrame, DataFrame]:
+        """The first of each kind with ``least`` members, and all that stand elsewhere than
+        the first of their kind."""
         place = F.struct(*[c for c in found.columns if c not in ("hash", "around")])
         first = stored(found.groupBy(F.col("hash").alias("_hash"), F.col("around").alias("_around"))
-                       .agg(F.min(place).alias("first"), F.max(place).alias("last")), name)
+                       .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n"))
+                       .where(F.col("n") >= least).drop("n"), name)
         several = first.where(F.col("first") != F.col("last")).drop("last")
         same = (F.col("hash") == F.col("_hash")) & (F.col("around") == F.col("_around"))
         return first.select("first.*"), found.join(several, same).where(
@@ -168,7 +171,7 @@ def _repeats_of_frequent(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
     spans = first.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     texts = rows.join(spans, F.col("id") == F.col("_id")).select("id", "text", "spans")
     _, single = later(stored(texts.mapInArrow(strings, "hash long, around long, id long, at long"),
-                             "frequent-strings"), "first-strings")
+                             "frequent-strings"), "first-strings", least=2)
     return whole.select("id", "start", "stop").unionByName(
         single.select("id", F.col("at").alias("start"), F.col("at").alias("stop")))
 
@@ -204,8 +207,10 @@ def _compare_anchors(table: pa.Table) -> pa.Table:
     kinds = np.bincount(group, weights=~same)
     edge = ~same & (kinds[group] > 1)
     a, edge = a[full | edge], edge[full | edge]
-    return pa.table({"id": a["id"], "hash": a["hash"].view(np.int64), "at": a["at"],
-                     "start": a["at"] - a["first"], "stop": a["at"] - a["last"], "edge": edge})
+    at = a["at"].astype(np.int32)
+    # Only edges are compared further; without the others' hashes the table is much smaller.
+    return pa.table({"id": a["id"], "hash": np.where(edge, a["hash"].view(np.int64), 0), "at": at,
+                     "start": at - a["first"], "stop": at - a["last"], "edge": edge})
 
 
 def repeated_windows(texts: np.ndarray, first: np.ndarray, last: np.ndarray) -> Iterator[tuple]:
@@ -294,7 +299,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = int(size * 2 // GRAM * _ANCHOR.itemsize // 2 // PART) + 1
     frequent = _frequent_anchors(rows)
     marks = stored(_anchor_parts(rows, parts, frequent).groupBy("part").applyInArrow(
-        _compare_anchors, "id long, hash long, at long, start long, stop long, edge boolean"), "repeated-anchors")
+        _compare_anchors, "id long, hash long, at int, start int, stop int, edge boolean"), "repeated-anchors")
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

@@ -156,18 +156,23 @@ class NearestVotes:
         self.average = float(label.mean()) if len(label) else 0.0
         # Texts without any telling term are as toxic as such examples are.
         self.without = float((label[empty].sum() + self.average) / (empty.sum() + 1))
-        # Examples with the same leading terms share blocks, which keeps the bounds tight.
-        held = sorted((e for e in examples if e.terms), key=lambda e: (list(e.terms), list(e.counts), e.label, e.id))
-        vectors = [_vector(e.terms, e.counts, idf) for e in held]
-        self.ids = np.array([e.id for e in held], dtype=np.int64)
-        self.label = np.array([e.label for e in held], dtype=float)
+        # Equal examples are one entry. Those with the same leading terms share blocks, which
+        # keeps the bounds tight.
+        equal: dict[tuple, list] = {}
+        for e in sorted((e for e in examples if e.terms), key=lambda e: (list(e.terms), list(e.counts), e.id)):
+            equal.setdefault((tuple(e.terms), tuple(e.counts)), []).append(e)
+        vectors = [_vector(*key, idf) for key in equal]
+        self.ids = [[e.id for e in same[:NEIGHBOURS]] for same in equal.values()]
+        self.size = np.array([len(same) for same in equal.values()], dtype=float)
+        self.toxic = np.array([sum(e.label for e in same) for same in equal.values()], dtype=float)
         self.index = BlockMaxIndex(vectors, len(idf))
         self.pull = 1.0
         votes = []
-        for i in range(0, len(held), max(1, len(held) // 1000)):
-            found, cosine = self.index.nearest(*vectors[i], NEIGHBOURS + 1)
-            found, cosine = found[found != i], cosine[found != i]
-            votes.append((cosine @ self.label[found], cosine.sum(), self.label[i]))
+        held = [(i, label) for i, same in enumerate(equal.values()) for label in sorted(e.label for e in same)]
+        for i, label in held[::max(1, len(held) // 1000)]:
+            found, cosine = self._nearest(*vectors[i], NEIGHBOURS + 1)
+            own = cosine[found == i].sum()  # the example itself has no vote
+            votes.append((cosine @ self.toxic[found] - own * label, cosine @ self.size[found] - own, label))
         if votes:
             yes, all_, truth = np.array(votes).T
 
@@ -177,12 +182,20 @@ class NearestVotes:
 
             self.pull = min((0.1, 0.3, 1.0, 3.0, 10.0), key=loss)
 
+    def _nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Entries that hold the k nearest examples and all as near as the last of them."""
+        found, cosine = self.index.nearest(terms, weights, k)
+        last = np.searchsorted(np.cumsum(self.size[found]), k)
+        near = cosine >= (cosine[last] - SAME if last < len(cosine) else 0)
+        return found[near], cosine[near]
+
     def score(self, terms, counts) -> tuple[float, list[int]]:
         if not len(terms):
             return self.without, []
-        found, cosine = self.index.nearest(*_vector(terms, counts, self.idf), NEIGHBOURS)
-        score = (cosine @ self.label[found] + self.pull * self.average) / (cosine.sum() + self.pull)
-        return round(float(np.clip(score, 0, 1)), DIGITS), self.ids[found[:NEIGHBOURS]].tolist()
+        found, cosine = self._nearest(*_vector(terms, counts, self.idf), NEIGHBOURS)
+        score = (cosine @ self.toxic[found] + self.pull * self.average) / (cosine @ self.size[found] + self.pull)
+        evidence = [i for entry in found[:NEIGHBOURS] for i in self.ids[entry]][:NEIGHBOURS]
+        return round(float(np.clip(score, 0, 1)), DIGITS), evidence
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
