@@ -70,6 +70,10 @@ JOBS = {
     "late_redemption_audit": audits.late_redemption_audit,
     "repeated_redemption_causes": audits.repeated_redemption_causes,
     "member_campaign_scores": reports.member_campaign_scores,
+    "member_return_cohorts": reports.member_return_cohorts,
+    "unused_voucher_outlook": reports.unused_voucher_outlook,
+    "voucher_combinations": reports.voucher_combinations,
+    "next_voucher_offers": reports.next_voucher_offers,
     "store_daily_voucher_sales": reports.store_daily_voucher_sales,
     "voucher_points_return": reports.voucher_points_return,
     "monthly_voucher_kpis": reports.monthly_voucher_kpis,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voucherlens.jobs.common import raw, staged
-from voucherlens.plans import baskets, campaigns, reconciliation, reports
+from voucherlens.plans import affinity, baskets, campaigns, reconciliation, reports, retention
 from voucherlens.plans.mart import build_fact, fact_rows, project_fact
 
 
@@ -93,3 +93,19 @@ def member_campaign_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_daily_allocation_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.store_daily_allocation_reconciliation(raw(spark, folder))
+
+
+def member_return_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.member_return_cohorts(_fact(spark, folder))
+
+
+def unused_voucher_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.unused_voucher_outlook(_fact(spark, folder))
+
+
+def voucher_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    return affinity.voucher_combinations(_fact(spark, folder))
+
+
+def next_voucher_offers(spark: SparkSession, folder: str) -> DataFrame:
+    return affinity.next_voucher_offers(staged(spark, folder))
