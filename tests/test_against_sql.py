@@ -91,6 +91,7 @@ JOBS = {
     "promo_vs_voucher_discount": reports.promo_vs_voucher_discount,
     "view_publish": delivery.view_publish,
     "validated_refresh": delivery.validated_refresh,
+    "report_with_quarantine": delivery.report_with_quarantine,
     "streaming_store_daily_uses": streams.streaming_store_daily_uses,
     "streaming_redemption_dedup": streams.streaming_redemption_dedup,
 }
