@@ -10,11 +10,18 @@ from voucherlens.plans.incremental import (SHARED_PART, find_update, incremental
                                            refresh_stored_fact, store_fact, union_tables)
 from voucherlens.plans.mart import build_fact
 from voucherlens.plans.staging import stage
+from voucherlens.session import stored
 from voucherlens.sources.parts import current_parts
+from voucherlens.sources.tables import RawTables
+
+
+def _stored(tables: RawTables) -> RawTables:
+    return RawTables(**{name: stored(df.coalesce(1), name) for name, df in tables.items()})
 
 
 def _check(spark, base, delta) -> set[str]:
     """A refresh of the stored fact equals a full rebuild. Returns the parts it wrote."""
+    base, delta = _stored(base), _stored(delta)
     root = tempfile.mkdtemp(prefix="voucherlens-test-")
     before = store_fact(spark, build_fact(stage(base)), root)
     after = refresh_stored_fact(spark, base, delta, root)
@@ -89,8 +96,9 @@ def test_a_new_consent_and_a_new_shared_total_touch_their_parts_alone(spark):
 
 
 def test_a_delta_can_be_applied_again(spark, scratch):
-    base, delta = _months(spark), raw_tables(spark, voucher_redemption=[redemption(None, day="2025-03-12"),
-                                                                       redemption(2, day="2025-02-10")])
+    base = _stored(_months(spark))
+    delta = _stored(raw_tables(spark, voucher_redemption=[redemption(None, day="2025-03-12"),
+                                                          redemption(6, day="2025-02-10")]))
     store_fact(spark, build_fact(stage(base)), scratch)
     once = refresh_stored_fact(spark, base, delta, scratch).read(spark)
     again = refresh_stored_fact(spark, base, delta, scratch).read(spark)
@@ -100,12 +108,12 @@ def test_a_delta_can_be_applied_again(spark, scratch):
 
 def test_a_chain_of_shared_purchases_is_not_followed_to_its_end(spark):
     n = 12
-    base = raw_tables(
+    base = _stored(raw_tables(
         spark, voucher_redemption=[redemption(i) for i in range(n)],
         voucher_code=[code(i, f"C{i}") for i in range(n)],
-        voucher_sales=[sale(f"T{i + j}", f"C{i}", discount=10 + i) for i in range(n) for j in (0, 1)])
-    delta = raw_tables(spark, voucher_redemption=[redemption(n)], voucher_code=[code(n, "NEW")],
-                       voucher_sales=[sale("T0", "NEW", discount=500)])
+        voucher_sales=[sale(f"T{i + j}", f"C{i}", discount=10 + i) for i in range(n) for j in (0, 1)]))
+    delta = _stored(raw_tables(spark, voucher_redemption=[redemption(n)], voucher_code=[code(n, "NEW")],
+                       voucher_sales=[sale("T0", "NEW", discount=500)]))
     units = find_update(union_tables(base, delta), delta).units
     assert {r.unit for r in units.collect()} == {"0", str(n)}
     got = incremental_refresh(spark, base, delta, build_fact(stage(base)))
