@@ -15,8 +15,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from voucherlens.llm import repeats, simhash
-from voucherlens.llm.decontamination import common_words, find_leaks
+from voucherlens.llm import decontamination, repeats, simhash
+from voucherlens.llm.common import in_pieces
+from voucherlens.llm.decontamination import common_words, find_leaks, latent_words
 from voucherlens.llm.language_model import EliasFano, score_texts
 from voucherlens.llm.licenses import find_licenses
 from voucherlens.llm.mixing import mix_sources
@@ -263,6 +264,42 @@ def test_leaks(spark, docs, empty):
     assert common_words(np.array([1, 2, 3, 4, 2]), np.array([2, 9, 3, 1, 2, 4])) == 3
 
 
+def test_leaks_are_searched_with_dimensions_of_all_passages(spark, monkeypatch):
+    fitted = []
+
+    def fit(coded, *rest):
+        fitted.append(coded.count())
+        return latent_words(coded, *rest)
+
+    monkeypatch.setattr(decontamination, "latent_words", fit)
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "replace('a# b# c# d# e#', '#', id % 900) AS text")
+    benchmark = spark.createDataFrame([(1, "a17 b17 c17 d17 e17")], "item_id long, text string")
+    assert find_leaks(docs, benchmark).count() == 67
+    assert fitted == [60_000]
+
+
+def test_latent_dimensions_are_those_of_the_whole_matrix(spark):
+    rng = np.random.default_rng(3)
+    kind = np.dtype(np.uint8)
+    texts = [rng.integers(0, 9, n).astype(kind) for n in (0, 5, 32, 33, 200, 5000)]
+    idf = np.array([0, *rng.random(8) + 0.5])
+    coded = spark.createDataFrame([(t.tobytes(),) for t in texts], "codes binary").repartition(3)
+    found = latent_words(coded, [texts[1]], idf, kind, 2.0, rounds=1)
+    steps = [t[a:a + 32] for t in texts for a in range(0, len(t), 32)]
+    counts = np.array([np.bincount(s, minlength=9) for s in steps]) * idf
+    item = np.bincount(texts[1], minlength=9) * idf
+    start = np.random.default_rng(7).standard_normal((9, 8))
+    square = counts.T @ counts + 2 * np.outer(item, item)
+    assert np.allclose(found, np.linalg.qr(square @ start + 1e-9 * start)[0] * idf[:, None], atol=1e-5)
+
+
+def test_batches_are_cut_by_the_length_of_their_texts():
+    texts = ["a" * 30, None, "b" * 5, "c" * 200, "", "d" * 40, "e" * 70]
+    batch = pa.record_batch([pa.array(range(7)), pa.array(texts)], ["id", "text"])
+    pieces = list(in_pieces(iter([batch, batch.slice(0, 0)]), 1, 100))
+    assert [t for p in pieces for t in p.column(1).to_pylist()] == texts and len(pieces) > 2
+
+
 def test_leaks_are_found_word_for_word_beside_repeated_words(spark):
     rng = random.Random(12)
     items = [(i, " ".join(f"{rng.choice(WORDS)}{rng.choice(WORDS)}" for _ in range(16))) for i in range(60)]
