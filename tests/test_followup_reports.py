@@ -4,11 +4,14 @@ the receipts, and members' scores: worked cases."""
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
 from tests.builders import code, raw_tables, redemption, sale
+from voucherlens.jobs import reports
 from voucherlens.operators.ranks import score, score_bounds
+from voucherlens.plans import affinity
 from voucherlens.plans.campaigns import member_campaign_scores
 from voucherlens.plans.causes import repeated_redemption_causes
 from voucherlens.plans.changes import published_changes, report_changes
@@ -117,3 +120,16 @@ def test_campaign_scores(spark):
                    3: ("2025-03-03", 1, 0.0, 4, 1, 1, None), 4: ("2025-03-04", 1, 0.0, 5, 1, 1, None),
                    5: (None, 1, 0.0, 1, 1, 1, None)}
     assert member_campaign_scores(stage(raw_tables(spark))).isEmpty()
+
+
+def test_offers_are_scored_in_as_many_tasks_as_there_are_scores(spark, sf_small, monkeypatch):
+    def offers():
+        found = reports.next_voucher_offers(spark, sf_small)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        tasks = re.search(r"RepartitionByExpression \[set_id#\d+L\], (\d+)", plan)[1]
+        return sorted(map(tuple, found.collect())), int(tasks)
+
+    whole, one = offers()
+    monkeypatch.setattr(affinity, "SCORES_AT_ONCE", 500)
+    spread, several = offers()
+    assert whole and spread == whole and several > max(one, 3)

@@ -10,6 +10,9 @@ from voucherlens.plans.mart import latest_profiles
 from voucherlens.plans.staging import Staged
 from voucherlens.session import stored
 
+#: Scores of products for sets of products that a task adds up.
+SCORES_AT_ONCE = 500_000
+
 
 def _product_sets(rows: DataFrame, owner: str, product: str) -> DataFrame:
     """(owner, products): each owner's distinct products in order. A set can't outgrow the catalogue."""
@@ -67,20 +70,26 @@ def next_voucher_offers(st: Staged, offers: int = 3) -> DataFrame:
     redeemed = st.stg_voucher_redemption.where(F.col("customer_id").isNotNull()).select("customer_id", "voucher_id")
     members = stored(_product_sets(balanced_join(redeemed, catalogue, "voucher_id", "_listed", "left_semi"),
                                    "customer_id", "voucher_id"), "member-products")
-    sets = stored(members.groupBy("products").agg(F.count(F.lit(1)).alias("n")), "product-sets")
+    sets = stored(members.groupBy("products").agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("set_id", F.monotonically_increasing_id()), "product-sets")
 
     # Decimals, so that the order in which likenesses are added can't decide a tie.
     likeness = F.col("together") / F.sqrt(F.col("owners_a").cast("double") * F.col("owners_b"))
     single, pairs = _counts(sets)
-    alike = _with_owners(pairs, single).select("a", "b", likeness.cast("decimal(20,18)").alias("likeness"))
-    scores = (sets.select("products", F.explode("products").alias("a")).join(alike, "a")
+    alike = stored(_with_owners(pairs, single).select("a", "b", likeness.cast("decimal(20,18)").alias("likeness")),
+                   "product-likeness")
+    # A small table of sets grows to many scores, so tasks are counted by these, not by its bytes.
+    tasks = 1 + sets.count() * alike.select("a").distinct().count() // SCORES_AT_ONCE
+    scores = (sets.repartition(tasks, "set_id").select("set_id", "products", F.explode("products").alias("a"))
+              .join(alike, "a")
               .where(~F.array_contains("products", F.col("b")))
-              .groupBy("products", "b").agg(F.round(F.sum("likeness"), 9).cast("double").alias("score"))
+              .groupBy("set_id", "b").agg(F.round(F.sum("likeness"), 9).cast("double").alias("score"))
               .where(F.col("score") > 0))
-    best = Window.partitionBy("products").orderBy(F.col("score").desc(), F.col("b"))
+    best = Window.partitionBy("set_id").orderBy(F.col("score").desc(), F.col("b"))
     ranked = (scores.withColumn("offer_rank", F.row_number().over(best)).where(F.col("offer_rank") <= offers)
-              .groupBy(F.col("products").alias("_products"))
-              .agg(F.collect_list(F.struct("offer_rank", F.col("b").alias("voucher_id"), "score")).alias("offers")))
+              .groupBy("set_id")
+              .agg(F.collect_list(F.struct("offer_rank", F.col("b").alias("voucher_id"), "score")).alias("offers"))
+              .join(sets.select("set_id", F.col("products").alias("_products")), "set_id"))
 
     consenting = (latest_profiles(st.stg_customer).where(F.col("consent") == "Yes")
                   .select(F.col("customer_id").alias("_member")))
