@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voucherlens.functions.columns import ISO, MONTH_DAY_YEAR, safe_date
+from voucherlens.operators.joins import broadcast_if_small
 from voucherlens.operators.skew import balanced_join
 from voucherlens.plans.mart import latest_profiles
 from voucherlens.plans.staging import stg_customer
@@ -37,6 +38,8 @@ from voucherlens.sources.tables import RawTables
 DEFAULT_CUTOFF = dt.date(2025, 10, 1)
 # Weight of the overall rate when smoothing a group's use rate (additive prior).
 PRIOR_WEIGHT = 20.0
+# Carts that one task holds while the model is trained: about 90 MB as the classifier keeps them.
+CARTS_PER_TASK = 200_000
 
 
 def cart_labels(raw: RawTables) -> DataFrame:
@@ -82,6 +85,16 @@ def cart_features(raw: RawTables) -> DataFrame:
         F.dayofweek("payment_date").cast("double").alias("weekday"))
 
 
+def spread_carts(carts: DataFrame, rows: int, per_task: int = CARTS_PER_TASK) -> DataFrame:
+    """``carts``, of which there are ``rows``, in partitions of about ``per_task`` at most.
+
+    The classifier keeps its rows in memory as they are partitioned and reads them in
+    every round. Left to itself, Spark joins small compressed partitions to about one
+    for each core, so that a task's share would grow with the table."""
+    tasks = -(-rows // per_task)
+    return carts.repartition(tasks, "cart_id") if tasks > 1 else carts
+
+
 def _smoothed_rate(train: DataFrame, key: str, prior: float, name: str) -> DataFrame:
     return (train.groupBy(key)
             .agg(((F.sum("label") + F.lit(prior * PRIOR_WEIGHT))
@@ -127,13 +140,14 @@ def use_propensity(raw: RawTables, cutoff: dt.date = DEFAULT_CUTOFF, seed: int =
     # scoring); checkpointing the per-cart features computes the joins once.
     feats = cart_features(raw).where(F.col("payment_date").isNotNull()).checkpoint(eager=True)
     cut = F.lit(cutoff.isoformat()).cast("date")
-    train = (feats.where(F.col("payment_date") < cut)
-             .join(cart_labels(raw), "cart_id", "left")
-             .withColumn("label", F.coalesce(F.col("label"), F.lit(0)).cast("double"))
-             .checkpoint(eager=True))
+    old = feats.where(F.col("payment_date") < cut)
+    labelled = (old.join(cart_labels(raw), "cart_id", "left")
+                .withColumn("label", F.coalesce(F.col("label"), F.lit(0)).cast("double")))
+    train = spread_carts(labelled, old.count()).checkpoint(eager=True)
     score = feats.where(F.col("payment_date") >= cut)
     prior = train.agg(F.avg("label")).first()[0] or 0.0
-    voucher_rate = _smoothed_rate(train, "voucher_key", prior, "voucher_rate")
+    # Broadcast, since a shuffle by product would gather a popular one's carts in one task.
+    voucher_rate = broadcast_if_small(_smoothed_rate(train, "voucher_key", prior, "voucher_rate"))
 
     def enrich(df: DataFrame) -> DataFrame:
         out = df.join(voucher_rate, "voucher_key", "left")
@@ -163,6 +177,6 @@ def use_propensity(raw: RawTables, cutoff: dt.date = DEFAULT_CUTOFF, seed: int =
     days_left = F.datediff(F.lit(extract_end), F.col("payment_date"))
     if lo is not None:
         days_left = F.least(F.greatest(days_left, F.lit(lo)), F.lit(hi))
-    out = scored.withColumn("_h", days_left).join(cdf, F.col("_h") == F.col("days"), "left")
+    out = scored.withColumn("_h", days_left).join(broadcast_if_small(cdf), F.col("_h") == F.col("days"), "left")
     p = F.col("p_eventual") * F.coalesce(F.col("cdf"), F.lit(1.0))
     return out.select("cart_id", F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)).alias("p_used"))
