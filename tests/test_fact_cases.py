@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.builders import code, raw_tables, redemption, sale
-from voucherlens.plans.mart import build_fact_from_raw, fact_rows, project_fact
+from voucherlens.plans.mart import build_fact_from_raw, enriched_sales, fact_rows, project_fact
 from voucherlens.plans.staging import stage
 
 
@@ -170,3 +170,26 @@ def test_allocations_sum_to_basket_within_half_cent_per_row(spark, sf_mid):
     conflicts = {r.trimmed_id for r in basket_id_spelling_conflicts(raw(spark, sf_mid)).collect()}
     offenders = [r for r in bad.collect() if r.transaction_id.strip() not in conflicts]
     assert offenders == []
+
+
+def test_lookup_texts_are_not_shuffled(spark):
+    raw = raw_tables(spark, voucher_redemption=[redemption(1)], voucher_code=[code(1, "A")],
+                     voucher_sales=[sale("T1", "A")], branch=[("S1", "B", "Store one", "Shop")],
+                     voucher_history=[(10, "Ten off", "Ten off any basket")])
+    plan = build_fact_from_raw(raw)._jdf.queryExecution().optimizedPlan().toString()
+    # The outermost joins are those with the stores and the catalogue.
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "c_voucher_id" in joins[0] and "b_store_code" in joins[1]
+
+
+def test_facts_share_enriched_sales(spark):
+    raw = raw_tables(spark, voucher_redemption=[redemption(1), redemption(2)],
+                     voucher_code=[code(1, "A"), code(2, "B")],
+                     voucher_sales=[sale("T1", "A", discount=100), sale("T1", "B", discount=300)],
+                     branch=[("S1", "B", "Store one", "Shop"), ("S1", "B", "Store one again", "Shop")])
+    st = stage(raw)
+    sales = enriched_sales(st)
+    nets = [sorted((r.redeem_order_id, r.allocated_sales_after_discount)
+                   for r in project_fact(fact_rows(st, sales=part)).collect())
+            for part in (sales, sales.where("s_voucher_code = 'A'"))]
+    assert nets == [[(1, 112.5), (1, 112.5), (2, 337.5), (2, 337.5)], [(1, 450.0), (1, 450.0), (2, None)]]
