@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.builders import code, raw_tables, redemption, sale
 from tests.oracle import assert_same_rows, spark_rows
 from voucherlens.plans.incremental import (SHARED_PART, find_update, incremental_refresh,
@@ -11,7 +14,7 @@ from voucherlens.plans.incremental import (SHARED_PART, find_update, incremental
 from voucherlens.plans.mart import build_fact
 from voucherlens.plans.staging import stage
 from voucherlens.session import stored
-from voucherlens.sources.parts import current_parts
+from voucherlens.sources.parts import current_parts, replace_parts, write_parts
 from voucherlens.sources.tables import RawTables
 
 
@@ -122,3 +125,15 @@ def test_a_chain_of_shared_purchases_is_not_followed_to_its_end(spark):
 
 def test_a_fact_without_rows_is_stored_and_filled(spark):
     assert _check(spark, raw_tables(spark), raw_tables(spark, voucher_redemption=[redemption(1)])) == {"2025-03"}
+
+
+def test_parts_are_replaced_as_their_rows_come(spark, scratch):
+    rows = spark.range(0, 6, numPartitions=3).selectExpr("id", "CAST(id % 2 AS STRING) AS kind")
+    before = write_parts(spark, rows, F.col("kind"), scratch)
+    # A shuffle by part would gather the three tasks' rows in one file.
+    after = replace_parts(spark, {"1": rows.where("id > 0"), "2": rows.limit(0)}, scratch, {"0": before.folders["0"]})
+    assert after.folders.keys() == {"0", "1"} and after.folders["0"] == before.folders["0"]
+    assert len(after.read(spark, ["1"]).inputFiles()) == 3
+    assert sorted(r.id for r in current_parts(spark, scratch).read(spark).collect()) == [0, 1, 2, 2, 3, 4, 4, 5]
+    with pytest.raises(ValueError, match="written and kept"):
+        replace_parts(spark, {"1": rows}, scratch, after.folders)

@@ -40,7 +40,7 @@ from voucherlens.operators.latest import latest_record
 from voucherlens.plans.mart import build_fact, fact_rows, project_fact
 from voucherlens.plans.staging import stage
 from voucherlens.session import stored
-from voucherlens.sources.parts import Parts, current_parts, write_parts
+from voucherlens.sources.parts import Parts, current_parts, replace_parts, write_parts
 from voucherlens.sources.tables import RawTables
 
 #: The part of used vouchers whose sale has no id: they share one total, which changes often.
@@ -221,14 +221,21 @@ def refresh_stored_fact(spark: SparkSession, base: RawTables, delta: RawTables,
     rebuilt = _with_total(update.rows, total)
     if (old_total == 0) != (total == 0):
         changed = set(before.folders)  # shares turn from NULL to 0, or back
+        touched = [rebuilt]
     else:
         new_consent = fact.join(update.consents, (F.col("redeem_accountid") == F.col("_member"))
                                 & ~F.col("consent_date").eqNullSafe(F.col("_consent")), "left_semi")
         replaced = _matching(fact, ([_unit("redeem_order_id", F.col("redeem_month"))], update.units))
-        changed = {r[0] for r in reduce(DataFrame.union, (df.select(_part()) for df in (
-            new_consent, replaced, rebuilt))).distinct().collect()}
-        if old_total != total:
-            changed.add(SHARED_PART)
-    kept = _brought_up_to_date(_without(before.read(spark, changed), update.units), total, update.consents)
-    return write_parts(spark, kept.unionByName(rebuilt), _part(), root,
-                       {name: path for name, path in before.folders.items() if name not in changed})
+        changed = {SHARED_PART} & before.folders.keys() if old_total != total else set()
+        touched = [new_consent, replaced, rebuilt]
+    changed |= {r[0] for r in reduce(DataFrame.union, (df.select(_part()) for df in touched)).distinct().collect()}
+    if not changed:
+        return before
+
+    def part(name: str) -> DataFrame:
+        # No update moves a kept row to another part.
+        kept = _brought_up_to_date(_without(before.read(spark, [name]), update.units), total, update.consents)
+        return kept.unionByName(rebuilt.where(_part() == name))
+
+    return replace_parts(spark, {name: part(name) for name in sorted(changed)}, root,
+                         {name: path for name, path in before.folders.items() if name not in changed})
