@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voucherlens.functions.columns import USED
 from voucherlens.plans.mart import FACT_COLUMNS
-from voucherlens.sources.report import committed_versions, read_report
+from voucherlens.sources.report import committed_versions, report_rows
 
 
 def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def published_changes(spark: SparkSession, report_root: str) -> DataFrame | None
         return None
 
     def rows(version: str) -> DataFrame:
-        text = read_report(spark, f"{report_root.rstrip('/')}/{version}", list(FACT_COLUMNS))
+        text = report_rows(spark, list(FACT_COLUMNS), f"{report_root.rstrip('/')}/{version}")
         cells = text.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in FACT_COLUMNS])
         return cells.withColumn("redeem_order_id", F.col("redeem_order_id").cast("bigint"))
 

@@ -37,6 +37,13 @@ def latest_version_path(spark: SparkSession, root: str, prefix: str) -> str | No
     return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that hold the rows of a written folder, in the order of the tasks that wrote them."""
+    fs, hpath = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isFile()]
+    return [f"{path.rstrip('/')}/{name}" for name in sorted(names) if not name.startswith(("_", "."))]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created earlier in the same run."""
     fs, hpath = _fs(spark, path)
